@@ -156,9 +156,10 @@ class Lakehouse:
         layout = [c for c in spec.partitioned_by]
         aligned = self._aligned(table, data)
         if layout:
-            # Cluster rows by the partition columns (a range split keeps one large partition
-            # value from landing in one task) so each value gets few files.
-            aligned = aligned.repartitionByRange(*[F.col(c) for c in layout])
+            # Cluster rows by the partition columns so each value gets few files. A rebalance
+            # lets adaptive execution split a value holding a large share of the rows over
+            # several tasks and merge small ones, without an extra sampling pass.
+            aligned = aligned.hint("rebalance", *layout)
         mode = "dynamic" if partitions_only else "static"
         with self._overwrite_mode(mode):
             aligned.write.insertInto(table, overwrite=True)
