@@ -54,6 +54,7 @@ def test_drop_missing_names(spark):
 
 
 def test_clean_phone_by_digit_count(spark):
+    # The phone numbers are made up for the test.
     cases = {
         "123-456-7890": "123-456-7890",
         "(123) 456-7890": "123-456-7890",
