@@ -30,14 +30,15 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def append_new(self, digests: DataFrame) -> None:
+    def append_new(self, digests: DataFrame, batch: str) -> None:
         """Add the texts that the index lacks, each under its largest doc_id in this batch.
 
-        Texts already indexed keep their document, so a repeated batch changes nothing.
+        Texts already indexed keep their document and batch, so a repeated batch changes nothing.
         The batch is reduced to one row per text before it is joined; a text with very many
         copies costs no more than others.
         """
         fresh = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        fresh = fresh.withColumn("batch", F.lit(batch))
         if self.spark.catalog.tableExists(self.table):
             fresh = fresh.join(self.rows().select("digest"), "digest", "left_anti")
         (
@@ -74,31 +75,29 @@ class DigestIndex:
         )
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs`` that stay: one per text that ``index`` did not hold before.
+def drop_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
+    """The rows of ``docs`` that stay: one per text that no earlier batch brought into ``index``.
 
-    Adds the new texts to ``index``. All columns are kept as they are, whatever their names.
+    Adds the new texts to ``index`` under the name ``batch``. A run that is repeated under the same
+    name after a failure gives the same rows again. All columns are kept, whatever their names.
     """
-    digest = index.digests(docs).select("digest")
+    index.append_new(index.digests(docs), batch)
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select(
         F.struct("*").alias("row"),
         docs["doc_id"].alias("doc_id"),
         F.sha2(ascii_lower(text).cast("binary"), 256).alias("digest"),
     )
-    if docs.sparkSession.catalog.tableExists(index.table):
-        rows = rows.join(index.rows().select("digest"), "digest", "left_anti")
-    stay = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-    # Only repeated rows of the staying document are left to choose from.
+    stay = index.rows().where(F.col("batch") == batch).select("digest", "keep_id")
     found = rows.join(stay.hint("rebalance"), "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    # Only repeated rows of the staying document are left to choose from.
     one = Window.partitionBy("digest").orderBy("doc_id")
-    result = found.withColumn("n", F.row_number().over(one)).where("n = 1").select("row.*")
-    return result
+    return found.withColumn("n", F.row_number().over(one)).where("n = 1").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the copy that stays for its text, through a new digest index."""
     index = DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
     digests = index.digests(read_documents(spark, tables_dir))
-    index.append_new(digests)
+    index.append_new(digests, "all documents")
     return index.resolve(digests)

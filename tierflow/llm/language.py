@@ -69,7 +69,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
-        """Learn from one labelled text per language; case, digits and punctuation are ignored."""
+        """Learn from one labelled text per language; case, digits and punctuation are ignored.
+
+        Without any language, every text is undetermined.
+        """
         languages = sorted(samples)
         known = sorted({c for t in samples.values() for c in t.lower() if c.isalpha() and ord(c) < 65536})
         symbol_of = np.zeros(65536, np.uint8 if len(known) < 254 else np.uint16)
@@ -91,7 +94,7 @@ class LanguageModel:
             roots.append(offset)
             sizes.append(max(2, len(symbols)))
             offset += table.size
-        return cls(languages, symbol_of, np.concatenate(tables), np.array(roots, np.uint32), np.array(sizes))
+        return cls(languages, symbol_of, np.concatenate([np.zeros(0, np.uint32), *tables]), np.array(roots, np.uint32), np.array(sizes))
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and the letters of each text.
@@ -132,6 +135,8 @@ class LanguageModel:
         A phrase costs the logarithm of the model text's length, so ``score`` is the share of the
         best language when every language gets the weight ``exp(-cost)``.
         """
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         phrases, letters = self.phrases(texts)
         cost = phrases * np.log(self.sizes)
         best = cost.min(axis=1, keepdims=True)
@@ -161,8 +166,6 @@ def fit_languages(
         rows = rows.where(usable)
     rows = rows.select("lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn languages from")
     part = chars_per_language // 20
     share = F.lit(0.0)
     for name, n in counts.items():
@@ -181,7 +184,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the columns lang_pred and score, from whole texts alone.
 
-    A null text or one without a letter gets ``und`` and score 0.
+    A null text or one without a letter gets ``und`` and score 0. Columns that already have these
+    names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -199,9 +203,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     start, size = i + 1, 0
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return docs.select("*", predict(docs["text"]).alias("_language")).select(
-        *[docs[c] for c in docs.columns], "_language.lang_pred", "_language.score"
-    )
+    others = [docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    predicted = docs.select(F.struct(*others).alias("row"), predict(docs["text"]).alias("language"))
+    return predicted.select("row.*", "language.*")
 
 
 def held_out() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,9 +49,19 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+@lru_cache(maxsize=1)
+def _inverse_powers(bits: int) -> np.ndarray:
+    return powers(1 << bits, _POLY_INVERSE)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """At least ``n`` powers that undo the position factor of :func:`prefix_hashes`."""
+    return _inverse_powers(max(21, n.bit_length()))
+
+
 def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the byte spans ``start:end``; equal bytes have equal hashes wherever they lie."""
-    return mix((prefix[end] - prefix[start]) * powers(len(prefix), _POLY_INVERSE)[start])
+    return mix((prefix[end] - prefix[start]) * inverse_powers(len(prefix))[start])
 
 
 def shingle_hashes(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
