@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.text import read_documents
 
-SAMPLES = 32
-_PER_ROW = 8  # samples drawn side by side in one row
+GROUPS, SAMPLES = 8, 8
+_PER_ROW = 2  # samples drawn side by side in one row
 _UNIT = float(1 << 20)
 
 
-def terms(text: Column, words: int = 2) -> Column:
-    """An array with the hash of every run of ``words`` words; a shorter text is one run."""
-    parts = F.split(text, r"\s+")
-    shifted = [parts] + [F.slice(parts, i + 1, F.greatest(F.lit(1), F.size(parts))) for i in range(1, words)]
-    runs = F.slice(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)]), 1, F.greatest(F.lit(1), F.size(parts) - words + 1))
-    return F.when(F.trim(text) != "", runs)
+def split_words(text: Column) -> Column:
+    """The words between white space; one empty word for a text without any."""
+    return F.split(F.btrim(text, F.lit(" \t\n\r\f\v")), r"\s+")
+
+
+def runs_of(words: Column, length: int) -> Column:
+    """Every run of ``length`` words, as structs w0, w1, ...; a shorter text is one run."""
+    size = F.greatest(F.lit(1), F.size(words))
+    shifted = [F.slice(words, i + 1, size).alias(f"w{i}") for i in range(1, length)]
+    runs = F.slice(F.arrays_zip(words.alias("w0"), *shifted), 1, F.greatest(F.lit(1), size - length + 1))
+    return F.when(words[0] != "", runs)
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -25,62 +30,81 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 20) - 1)) + 1) / F.lit(_UNIT)
 
 
-def _sample(term: Column, log_weight: dict[str, Column], seed: Column) -> dict[str, Column]:
-    """One draw for a term under each named weight: a sortable number, least for the winner.
+def _draws(term: Column, seed: Column, place: int) -> list[Column]:
+    """What a term and a seed fix: r and ln c of two Gamma(2, 1) samples, a uniform b and a name."""
+    first, second = F.xxhash64(term, seed), F.xxhash64(seed, term)
+    return [
+        (-F.log(_uniform(first, 0) * _uniform(first, 20))).alias(f"r{place}"),
+        F.log(-F.log(_uniform(second, 0) * _uniform(second, 20) * F.lit(1 - 1e-12))).alias(f"log_c{place}"),
+        _uniform(second, 40).alias(f"b{place}"),
+        F.shiftrightunsigned(first, 40).alias(f"name{place}"),
+    ]
+
+
+def _sample(place: int, log_weight: Column) -> Column:
+    """A sortable number for a term of some weight, least for the term that is sampled.
 
-    With r and c from Gamma(2, 1) and b uniform, all three fixed by term and seed, the weight is
-    rounded down to a level t on a random grid of step r in log space. The term with the least
-    ``ln c - r * (t - b + 1)`` is drawn, and (term, t) is its identity, kept in the low 16 bits.
+    The weight is rounded down to a level t on a random grid of step r in log space. The term with
+    the least ``ln c - r * (t - b + 1)`` wins; the low 16 bits identify it together with t.
     """
-    first, second = F.xxhash64(term, seed), F.xxhash64(seed, term)
-    r = -F.log(_uniform(first, 0) * _uniform(first, 20))
-    log_c = F.log(-F.log(_uniform(second, 0) * _uniform(second, 20) * F.lit(1 - 1e-12)))
-    b = _uniform(second, 40)
-    out = {}
-    for name, weight in log_weight.items():
-        t = F.floor(weight / r + b)
-        order = ((log_c - r * (t - b + 1) + 100) * F.lit(float(1 << 38))).cast("long")
-        identity = F.shiftrightunsigned(first, 40).bitwiseXOR(t * 40503).bitwiseAND(F.lit(65535))
-        out[name] = F.shiftleft(order, 16).bitwiseOR(identity)
-    return out
-
-
-def signatures(texts: DataFrame, keys: list[str], columns: list[str], words: int = 2, samples: int = SAMPLES) -> DataFrame:
-    """Signatures of several text columns: arrays of ``samples`` 16-bit identities per row.
-
-    Two signatures agree in a share of places that estimates the generalised Jaccard similarity
-    (sum of minima over sum of maxima) of the texts' counts of word runs. Rows are told apart by
-    ``keys``. If ``texts`` is already partitioned by some of them, nothing is shuffled. A row
-    without any word is missing from the result; a single text without words has null.
+    r, log_c, b, name = (F.col(f"{c}{place}") for c in ("r", "log_c", "b", "name"))
+    t = F.floor(log_weight / r + b)
+    order = ((log_c - r * (t - b + 1) + 100) * F.lit(float(1 << 38))).cast("long")
+    return F.shiftleft(order, 16).bitwiseOR(name.bitwiseXOR(t * 40503).bitwiseAND(F.lit(65535)))
+
+
+def signatures(texts: DataFrame, keys: list[str], columns: list[str], words: int = 2, groups: int = GROUPS, samples: int = SAMPLES) -> DataFrame:
+    """Signatures of several text columns: for each row, samples of its counts of word runs.
+
+    The terms are split into ``groups`` by their hash, and ``samples`` terms are drawn from each
+    group. A signature is an array of numbers, one for each draw: its place, then 16 bits that
+    identify the term and its weight. Two signatures agree in a share of places that estimates the
+    generalised Jaccard similarity (sum of minima over sum of maxima) of the texts' counts; see
+    :func:`likeness`. Drawing within groups makes that share steadier and costs less than drawing
+    as often from all terms. A group without a term has no number.
+
+    Rows are told apart by ``keys``. If ``texts`` is already partitioned by some of them, nothing
+    is shuffled. A text without words has an empty signature or none; a row with no word in any
+    of its texts is missing from the result.
     """
     named = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(c).alias("text")) for i, c in enumerate(columns)]))
-    runs = texts.select(*keys, named.alias("t")).select(*keys, F.col("t.which").alias("which"), F.explode(terms(F.col("t.text"), words)).alias("run"))
+    split = texts.select(*keys, named.alias("t")).select(*keys, "t.which", split_words(F.col("t.text")).alias("words"))
+    runs = split.select(*keys, "which", F.explode(runs_of(F.col("words"), words)).alias("run"))
     hashed = runs.select(*keys, "which", F.xxhash64(*[F.col(f"run.w{i}") for i in range(words)]).alias("term"))
     weights = hashed.groupBy(*keys, "term").agg(*[F.count(F.when(F.col("which") == i, 1)).alias(f"n{i}") for i in range(len(columns))])
     logs = {f"n{i}": F.when(F.col(f"n{i}") > 0, F.log(F.col(f"n{i}"))).alias(f"n{i}") for i in range(len(columns))}
-    spread = weights.select(*keys, "term", *logs.values(), F.explode(F.sequence(F.lit(0), F.lit(samples // _PER_ROW - 1))).alias("part"))
-    least = []
-    for j in range(_PER_ROW):
-        drawn = _sample(F.col("term"), {n: F.col(n) for n in logs}, F.col("part") * _PER_ROW + j)
-        least += [F.min(c).alias(f"{n}_{j}") for n, c in drawn.items()]
-    drawn = spread.groupBy(*keys, "part").agg(*least)
-    packed = drawn.select(
-        *keys,
-        F.struct("part", *[F.array(*[F.col(f"n{i}_{j}").bitwiseAND(F.lit(65535)) for j in range(_PER_ROW)]).alias(c) for i, c in enumerate(columns)]).alias("p"),
-    )
-    whole = packed.groupBy(*keys).agg(F.sort_array(F.collect_list("p")).alias("p"))
-    return whole.select(*keys, *[F.when(F.col("p")[0][c][0].isNotNull(), F.flatten(F.col(f"p.{c}"))).alias(c) for c in columns])
+    group = F.pmod("term", F.lit(groups)).cast("int").alias("group")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(samples // _PER_ROW - 1))).alias("part")
+    spread = weights.select(*keys, "term", group, *logs.values(), parts)
+    draws = [c for j in range(_PER_ROW) for c in _draws(F.col("term"), F.col("part") * _PER_ROW + j, j)]
+    spread = spread.select(*keys, "group", "part", *logs, *draws)
+    least = [F.min(_sample(j, F.col(n))).alias(f"{n}_{j}") for j in range(_PER_ROW) for n in logs]
+    drawn = spread.groupBy(*keys, "group", "part").agg(*least)
+
+    def numbers(i: int) -> Column:
+        first = F.col("group") * samples + F.col("part") * _PER_ROW
+        each = [F.shiftleft((first + j).cast("long"), 16).bitwiseOR(F.col(f"n{i}_{j}").bitwiseAND(F.lit(65535))) for j in range(_PER_ROW)]
+        return F.when(F.col(f"n{i}_0").isNotNull(), F.array(*each))
+
+    packed = drawn.select(*keys, *[numbers(i).alias(c) for i, c in enumerate(columns)])
+    return packed.groupBy(*keys).agg(*[F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in columns])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal places of two signatures; 1 for two texts without words, 0 for one."""
-    same = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return F.when(a.isNull() & b.isNull(), 1.0).when(a.isNull() | b.isNull(), 0.0).otherwise(same / F.size(a))
+    """The share of equal numbers among the places filled in either signature, from 0 to 1.
+
+    Two texts without words are alike; one is unlike any text with words.
+    """
+    none = F.array().cast("array<long>")
+    a, b = F.coalesce(a, none), F.coalesce(b, none)
+    places = F.size(F.array_union(*[F.transform(s, lambda x: F.shiftright(x, 16)) for s in (a, b)]))
+    return F.when(places == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / places)
 
 
 def as_text(signature: Column) -> Column:
-    """A signature as hexadecimal text, four digits a place; empty for a text without words."""
-    return F.coalesce(F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), ""), F.lit(""))
+    """A signature as hexadecimal text, six digits a number; empty for a text without words."""
+    digits = F.array_join(F.transform(signature, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
+    return F.coalesce(digits, F.lit(""))
 
 
 def with_next_text(docs: DataFrame, rows_per_block: int = 1000, most_blocks: int = 10_000) -> DataFrame:
