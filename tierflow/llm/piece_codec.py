@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model_path)
         for batch in batches:
-            yield batch.map(codec.encode, na_action="ignore")
+            yield pd.Series([None if t is None else codec.encode(t) for t in batch], dtype=object)
 
     return encode(text)
 
@@ -160,7 +161,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model_path)
         for batch in batches:
-            yield batch.map(lambda x: codec.decode(x.tolist()), na_action="ignore")
+            yield pd.Series([None if x is None else codec.decode(np.asarray(x, int).tolist()) for x in batch], dtype=object)
 
     return decode(ids)
 
