@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from tests.llm.corpus import SCHEMA, frame, rows
+from tests.llm.corpus import SCHEMA, frame, rows, words
 from tierflow.llm.digest_index import DigestIndex, drop_copies
 from tierflow.llm.repeats import repeated_passages
 
@@ -62,5 +62,24 @@ def test_repeated_passages_equal_brute_force(spark, hot):
     assert any(w[2] for w in want)
 
 
+@pytest.mark.parametrize("hot", [20_000, 1])
+def test_shared_passages_go_whatever_surrounds_them(spark, hot):
+    data = []
+    for i in range(40):
+        passage = " ".join(words(500 + i, 60))[: 100 + 3 * i]
+        for side in (0, 1):
+            before, after = (" ".join(words(1000 + 4 * i + 2 * side + k, 30 + 5 * side)) for k in (0, 1))
+            data.append((2 * i + side, f"{before}{passage}{after}", None, None, None))
+    # With one row to a batch, windows of different keys never meet by chance.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 1)
+    try:
+        got = repeated_passages(frame(spark, data), length=100, hot=hot).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert collections.Counter(map(tuple, got)) == collections.Counter(_without_repeats(data, 100))
+
+
 def test_no_documents(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0

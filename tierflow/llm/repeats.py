@@ -15,6 +15,7 @@ from tierflow.llm.text import inverse_powers, mix, prefix_hashes, read_documents
 from tierflow.session import shared_dir
 
 _GRAM = 32  # bytes hashed to choose a window's landmark
+_CELL = 32  # landmark offsets that are compared together where a landmark is very common
 _CHUNK = 1_000_000
 
 
@@ -99,6 +100,22 @@ def landmarks(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...
                     yield base + o[at], gram[k[at]], s[at] - offset[o[at]], s[lasts] - offset[o[at]], np.full(len(at), flag)
 
 
+def by_offset(text: bytes, mark: int, first: int, last: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """The windows from ``first`` to ``last``, split by how far into them their landmark lies.
+
+    Yields (key, first, last). Equal windows hold their landmark at the same offset, and the key is
+    the hash of the bytes that every window with an offset in the same 32 has in common. So equal
+    windows get equal keys, whatever text surrounds them.
+    """
+    grams = Hashes(np.frombuffer(text[last : first + length], np.uint8)).every(_GRAM).view(np.int64)
+    at = last + int(np.argmax(grams == mark))
+    for cell in range((at - last) // _CELL, (at - first) // _CELL + 1):
+        latest = at - cell * _CELL
+        core = text[latest : latest - _CELL + 1 + length]
+        key = int.from_bytes(hashlib.blake2b(core, digest_size=8).digest(), "big", signed=True)
+        yield key, max(first, latest - _CELL + 1), min(last, latest)
+
+
 class LevelIndex:
     """A family of sorted window arrays whose sizes grow geometrically.
 
@@ -158,8 +175,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, hot: int = 20_000) ->
     Returns, for each row of ``docs`` (doc_id, text), n_bytes, n_removed, n_spans (maximal removed
     runs) and kept_sha256 of the UTF-8 bytes left. A null text counts as empty.
 
-    Equal texts are handled once. A landmark shared by more than ``hot`` texts is split by the
-    text around it, so that its windows spread over many tasks.
+    Equal texts are handled once. The windows of a landmark that is listed more than ``hot`` times
+    are split by their offset to it and the bytes around it, so that they spread over many tasks.
     """
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/repeats-{uuid.uuid4().hex[:12]}"
@@ -192,12 +209,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, hot: int = 20_000) ->
             rows: list[tuple] = []
             for t1, text, places in zip(batch.column(0).to_pylist(), _utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 for p in places:
-                    first, last, step = p["first"], p["last"], 32 if p["hot"] else length
-                    for s in range(first, last + 1, step):
-                        e = min(last, s + step - 1)
-                        # All these windows share the bytes from e to s + length.
-                        core = int.from_bytes(hashlib.blake2b(text[e : s + length], digest_size=8).digest(), "big", signed=True)
-                        rows.append((core if p["hot"] else p["mark"], t1, s, text[s : e + length]))
+                    parts = by_offset(text, p["mark"], p["first"], p["last"], length) if p["hot"] else [(p["mark"], p["first"], p["last"])]
+                    rows.extend((mark, t1, s, text[s : e + length]) for mark, s, e in parts)
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["mark", "t1", "first", "bytes"])
