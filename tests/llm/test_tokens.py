@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SCHEMA, frame, rows
-from tierflow.llm.packing import pack_documents
+from tierflow.llm.packing import digest_ids, pack_documents
 from tierflow.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from tierflow.llm.sharding import fill_table, place
 
@@ -23,7 +23,9 @@ def test_every_token_is_packed_once(spark):
 
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     data = [*rows(), (5000, "end<|endoftext|> here \x1c x² ", None, None, None)]
-    pieces = pack_documents(frame(spark, data).coalesce(1), path, capacity=256).collect()
+    packed = pack_documents(frame(spark, data).coalesce(1), path, capacity=256)
+    pieces = packed.collect()
+    digests = {(p["sequence_id"], p["offset"]): p["ids_crc32"] for p in digest_ids(packed).collect()}
     tokenizer = Tokenizer.from_file(path)
     want = collections.Counter()
     for doc, text, *_ in data:
@@ -33,7 +35,8 @@ def test_every_token_is_packed_once(spark):
         sequences[p["sequence_id"]].append((p["offset"], p["length"]))
         if p["doc_id"] is not None:
             ids = np.array(texts[p["doc_id"]][p["start"] : p["start"] + p["length"]], "<u4")
-            assert zlib.crc32(ids.tobytes()) == p["ids_crc32"] and p["doc_tokens"] == len(texts[p["doc_id"]])
+            assert p["ids"] == ids.tolist() and p["doc_tokens"] == len(texts[p["doc_id"]])
+            assert zlib.crc32(ids.tobytes()) == digests[p["sequence_id"], p["offset"]]
     for parts in sequences.values():
         at = 0
         for offset, length in sorted(parts):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.llm.text import read_documents
 
 SCHEMA = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    "doc_id long, start long, length long, ids array<int>, doc_tokens long, "
     "sequence_id long, offset long"
 )
 
@@ -109,8 +109,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and pack every token into sequences of ``capacity``.
 
-    Returns one row per piece: its document, where it starts there, its length, the CRC-32 of
-    its ids, the document's token count, and its place in a sequence. ``end_id`` closes each
+    Returns one row per piece: its document, where it starts there, its length, its token ids,
+    the document's token count, and its place in a sequence. ``end_id`` closes each
     document. Each task packs its own rows, ``window_tokens`` at a time, so nothing is shuffled,
     memory is bounded, and each window wastes less than one sequence. A null text counts as
     empty; repeated rows are packed as often as they come; other columns are not read.
@@ -133,8 +133,8 @@ def pack_documents(
                 doc, at, ids, total = tails[piece]
                 offset = used.get(sequence, 0)
                 used[sequence] = offset + n
-                crc = zlib.crc32(ids[4 * start : 4 * (start + n)])
-                rows.append((doc, at + start, n, crc, total, next_sequence + sequence, offset))
+                part = ids[4 * start : 4 * (start + n)]
+                rows.append((doc, at + start, n, part, total, next_sequence + sequence, offset))
             next_sequence += len(used)
             tails.clear()
 
@@ -142,7 +142,10 @@ def pack_documents(
             columns = list(zip(*rows, strict=True)) or [[]] * 7
             rows.clear()
             names = [c.split()[0] for c in SCHEMA.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            arrays = [pa.array(c, pa.int64()) for i, c in enumerate(columns) if i != 3]
+            ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+            arrays.insert(3, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(columns[3]), "<i4"))))
+            return pa.RecordBatch.from_arrays(arrays, names)
 
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -151,9 +154,10 @@ def pack_documents(
                 total = len(ids) // 4
                 whole = total - total % capacity
                 for at in range(0, whole, capacity):
-                    crc = zlib.crc32(ids[4 * at : 4 * (at + capacity)])
-                    rows.append((doc, at, capacity, crc, total, next_sequence, 0))
+                    rows.append((doc, at, capacity, ids[4 * at : 4 * (at + capacity)], total, next_sequence, 0))
                     next_sequence += 1
+                    if len(rows) * capacity >= window_tokens:
+                        yield out()
                 if whole < total:
                     tails.append((doc, whole, ids[4 * whole :], total))
                     waiting += total - whole
@@ -168,7 +172,24 @@ def pack_documents(
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, SCHEMA)
 
 
+def digest_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ids_crc32, the CRC-32 of the ids as little-endian 32-bit integers, for ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(3)
+            data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+            ends = 4 * np.cumsum([0, *ids.value_lengths().to_pylist()])
+            digests = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield batch.set_column(3, "ids_crc32", pa.array(digests, pa.int64()))
+
+    return pieces.mapInArrow(run, SCHEMA.replace("ids array<int>", "ids_crc32 long"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into 2,048-token sequences with the 50k byte-level vocabulary."""
+    """All documents packed into 2,048-token sequences with the 50k byte-level vocabulary.
+
+    The ids of each piece are given by their digest.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_documents(spark, tables_dir), path)
+    return digest_ids(pack_documents(read_documents(spark, tables_dir), path))
