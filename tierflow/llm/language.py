@@ -157,23 +157,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit on a bounded sample of the rows of ``docs`` (text, lang) that have both.
 
-    Of each language, about ``rows_per_language`` rows with the lowest text hashes are fetched,
-    each at most ``chars_per_language // 20`` characters from its middle, up to ``chars_per_language``
-    in all. The driver never holds more than that per language.
+    Of each language, about ``rows_per_language`` distinct texts with the lowest hashes are fetched,
+    and always one at least, each at most ``chars_per_language // 20`` characters from its middle.
+    Up to ``chars_per_language`` of them are learned from.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if usable is not None:
         rows = rows.where(usable)
     rows = rows.select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    part = chars_per_language // 20
-    share = F.lit(0.0)
-    for name, n in counts.items():
-        share = F.when(F.col("lang") == name, min(1.0, rows_per_language / n)).otherwise(share)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # All copies of a text are drawn together, so texts are counted, not rows.
+    facts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.min(drawn).alias("least"))
+    shares = {r["lang"]: max(r["least"], rows_per_language / max(1, r["texts"])) for r in facts.collect()}
+    part = chars_per_language // 20
+    share = F.lit(-1.0)
+    for name, most in shares.items():
+        share = F.when(F.col("lang") == name, most).otherwise(share)
     middle = F.greatest(F.lit(1), ((F.char_length("text") - part) / 2).cast("int"))
-    picked = rows.where(drawn < share).select("lang", F.substring(F.col("text"), middle, F.lit(part)).alias("text"))
-    samples: dict[str, list[str]] = {name: [] for name in counts}
+    picked = rows.where(drawn <= share).select("lang", F.substring(F.col("text"), middle, F.lit(part)).alias("text"))
+    samples: dict[str, list[str]] = {name: [] for name in shares}
     for r in sorted(picked.distinct().collect()):
         samples[r["lang"]].append(r["text"])
     # Equal amounts of text keep the languages' phrase lengths comparable.
