@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.digest_index import DigestIndex, drop_copies
 from tierflow.llm.jaccard_join import drop_similar
-from tierflow.llm.language import UNDETERMINED, fit_languages, identify_languages
+from tierflow.llm.language import fit_languages, identify_languages
 from tierflow.llm.packing import pack_documents
 from tierflow.llm.secret_scan import fit_secret_tagger, redact_secrets
 from tierflow.llm.text import read_documents
@@ -21,7 +21,7 @@ from tierflow.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts without a letter and texts for which no language stands out at all.
+    """Drops texts without a letter and texts that fit none of the languages.
 
     Languages are learned from the labelled rows. Without any, only the first rule applies.
     """
@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), docs["text"].alias("text"))
-    clear = F.col("score") > (1.01 / len(model.languages) if len(model.languages) > 1 else 0)
-    return identify_languages(rows, model).where((F.col("lang_pred") != UNDETERMINED) & clear).select("row.*")
+    return identify_languages(rows, model).where("known").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

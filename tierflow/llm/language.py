@@ -66,6 +66,7 @@ class LanguageModel:
     table: np.ndarray  # flat: next row offset, top bit set where a phrase ends
     roots: np.ndarray
     sizes: np.ndarray
+    limit: float = 1.0  # phrases per letter from which a text is in none of the languages
 
     @classmethod
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
@@ -129,14 +130,25 @@ class LanguageModel:
         total = np.stack([np.bincount(piece_owner, c, minlength=len(texts)) for c in count], axis=1)
         return total, letters
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The language needing the fewest phrases, and how sure that is (0 to 1).
+    def set_limit(self, texts: list[str]) -> None:
+        """Take ``limit`` from texts in the model's languages that were not learned from.
+
+        It lies halfway between the phrases per letter that nearly all of them stay below and 1,
+        which a text reaches when no letter of it was ever seen.
+        """
+        if texts and self.languages:
+            self.limit = (1 + min(1.0, float(np.quantile(_per_letter(*self.phrases(texts)), 0.95)))) / 2
+
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language needing the fewest phrases, how sure that is (0 to 1), and whether the
+        text is in one of the languages at all.
 
         A phrase costs the logarithm of the model text's length, so ``score`` is the share of the
-        best language when every language gets the weight ``exp(-cost)``.
+        best language when every language gets the weight ``exp(-cost)``. It only compares the
+        languages; whether any fits is told by the phrases per letter.
         """
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         phrases, letters = self.phrases(texts)
         cost = phrases * np.log(self.sizes)
         best = cost.min(axis=1, keepdims=True)
@@ -144,7 +156,12 @@ class LanguageModel:
         names = np.array(self.languages, object)[cost.argmin(axis=1)]
         names[letters == 0] = UNDETERMINED
         score[letters == 0] = 0
-        return names.tolist(), score
+        return names.tolist(), score, (letters > 0) & (_per_letter(phrases, letters) < self.limit)
+
+
+def _per_letter(phrases: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Phrases per letter in the language that needs the fewest; the one that opens a text is free."""
+    return (phrases.min(axis=1) - 1) / np.maximum(1, letters)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -159,7 +176,8 @@ def fit_languages(
 
     Of each language, about ``rows_per_language`` distinct texts with the lowest hashes are fetched,
     and always one at least, each at most ``chars_per_language // 20`` characters from its middle.
-    Up to ``chars_per_language`` of them are learned from.
+    Up to ``chars_per_language`` of them are learned from. Every fifth text is left out, to tell from
+    it how well texts in the language fit.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if usable is not None:
@@ -179,19 +197,21 @@ def fit_languages(
     for r in sorted(picked.distinct().collect()):
         samples[r["lang"]].append(r["text"])
     # Equal amounts of text keep the languages' phrase lengths comparable.
-    joined = {name: " ".join(texts)[:chars_per_language] for name, texts in samples.items() if texts}
-    return LanguageModel.fit(joined)
+    learned = {name: [t for i, t in enumerate(texts) if i % 5 < 4] for name, texts in samples.items() if texts}
+    model = LanguageModel.fit({name: " ".join(texts)[:chars_per_language] for name, texts in learned.items()})
+    model.set_limit([t for texts in samples.values() for t in texts[4::5]])
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the columns lang_pred and score, from whole texts alone.
+    """``docs`` with the columns lang_pred, score and known, from whole texts alone.
 
-    A null text or one without a letter gets ``und`` and score 0. Columns that already have these
-    names are replaced.
+    ``known`` is false for texts that fit none of the languages. A null text or one without a
+    letter gets ``und`` and score 0. Columns that already have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             parts = []
@@ -200,12 +220,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for i, t in enumerate(values):
                 size += len(t)
                 if size > 2_000_000 or i == len(values) - 1:
-                    names, score = shared.value.predict(values[start : i + 1])
-                    parts.append(pd.DataFrame({"lang_pred": names, "score": score}))
+                    names, score, known = shared.value.predict(values[start : i + 1])
+                    parts.append(pd.DataFrame({"lang_pred": names, "score": score, "known": known}))
                     start, size = i + 1, 0
-            yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
+            yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": [], "known": []})
 
-    others = [docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    others = [docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score", "known")]
     predicted = docs.select(F.struct(*others).alias("row"), predict(docs["text"]).alias("language"))
     return predicted.select("row.*", "language.*")
 
@@ -221,4 +241,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     learn = ~F.coalesce(held_out(), F.lit(False))
     model = fit_languages(docs, learn)
     text = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
-    return identify_languages(text, model).drop("text")
+    return identify_languages(text, model).drop("text", "known")
