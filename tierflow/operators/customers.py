@@ -96,6 +96,17 @@ def scd2_merge(history: DataFrame, source: DataFrame, as_of, tracked: Sequence[s
     return closed.unionByName(merged)
 
 
+def history_before(history: DataFrame, as_of) -> DataFrame:
+    """The history as it was before any snapshot from ``as_of`` on was merged."""
+    t = as_timestamp(as_of)
+    reopened = F.col("valid_to") >= t
+    return (
+        history.where(F.col("valid_from") < t)
+        .withColumn("is_current", F.when(reopened, F.lit(1)).otherwise(F.col("is_current")))
+        .withColumn("valid_to", F.when(reopened, open_valid_to()).otherwise(F.col("valid_to")))
+    )
+
+
 def scd2_replay(
     snapshots: DataFrame, snapshot_col: str = "snapshot_at", tracked: Sequence[str] = CUSTOMER_TRACKED
 ) -> DataFrame:

@@ -167,6 +167,15 @@ class Lakehouse:
     def append(self, table: str, df: DataFrame) -> None:
         self._aligned(table, df).write.insertInto(table, overwrite=False)
 
+    def keep_arrived(self, table: str, rows: DataFrame) -> DataFrame:
+        """Keep landing rows meant for ``table`` and return all that were kept so far.
+
+        A retry may keep the same rows twice.
+        """
+        path = f"{self.root}/_arrived/{table}"
+        rows.write.mode("append").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     @contextlib.contextmanager
     def _overwrite_mode(self, mode: str):
         key = "spark.sql.sources.partitionOverwriteMode"
