@@ -3,6 +3,7 @@
 from tierflow.functions.dates import date_shape_ok, parse_day_first, utc_date
 from tierflow.functions.money import parse_plain_price, round_cents, to_price_decimal
 from tierflow.functions.naming import normalize_name, normalize_columns
+from tierflow.functions.partitions import decode_partition, encode_partition
 from tierflow.functions.text import clean_address, clean_email, clean_name, clean_phone
 
 __all__ = [
@@ -10,4 +11,5 @@ __all__ = [
     "date_shape_ok", "parse_day_first", "utc_date",
     "parse_plain_price", "round_cents", "to_price_decimal",
     "normalize_name", "normalize_columns",
+    "decode_partition", "encode_partition",
 ]

@@ -130,6 +130,18 @@ def scd2_replay(
     )
 
 
+def scd2_merge_all(history: DataFrame, snapshots: DataFrame, snapshot_col: str = "snapshot_at") -> DataFrame:
+    """A history after several prepared snapshots, all later than it, in one pass.
+
+    Equal to merging them one by one in time order. A current version takes part as a snapshot of its
+    own start, so that one window per key closes and opens all versions.
+    """
+    is_cur = F.coalesce(F.col("is_current") == 1, F.lit(False))
+    current = history.where(is_cur).select(KEY, *CUSTOMER_TRACKED, F.col("valid_from").alias(snapshot_col))
+    rows = current.unionByName(snapshots.select(KEY, *CUSTOMER_TRACKED, snapshot_col))
+    return history.where(~is_cur).select(*HISTORY_COLUMNS).unionByName(scd2_replay(rows, snapshot_col))
+
+
 def scd2_merge_compat(
     history: DataFrame, source: DataFrame, as_of, tracked: Sequence[str] = CUSTOMER_TRACKED
 ) -> DataFrame:

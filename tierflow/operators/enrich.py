@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.schemas import ENRICHED_ATTRIBUTES, ORDER_COLUMNS, UNKNOWN
 
 
-def _lookup(dim: DataFrame, broadcast: bool | None) -> DataFrame:
-    """``broadcast=True`` hints the side (only for a caller-proven small dimension); ``None``
-    leaves the choice to Spark's size check (``autoBroadcastJoinThreshold`` on the planned
-    size, then adaptive execution on the measured size), so a large dimension is joined by
-    shuffle instead of being shipped to every executor."""
-    return F.broadcast(dim) if broadcast else dim
-
-
 def current_versions(customers: DataFrame) -> DataFrame:
     """Current versions of a Type 2 dimension; a dimension without ``is_current`` is used whole."""
     if "is_current" in customers.columns:
@@ -27,7 +21,7 @@ def enrich_orders(
     orders: DataFrame,
     products: DataFrame,
     customers: DataFrame,
-    broadcast: bool | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join order lines to product and customer attributes, ``unknown`` for misses.
 
@@ -35,7 +29,8 @@ def enrich_orders(
     unmatched key, or a NULL attribute, gives ``unknown``. Keys are compared exactly. With one
     row per key in each dimension the row count is unchanged; a dimension holding several rows
     per key (such as every customer version) repeats the line once per row. Dimensions are
-    pruned to key and attributes before the join; skewed keys are split by adaptive execution.
+    pruned to key and attributes before the join. Spark broadcasts one only if its size allows;
+    otherwise adaptive execution splits skewed keys. ``keep`` names further columns of ``orders`` to keep.
     """
     prod = products.select(
         F.col("product_id").alias("_p_key"),
@@ -48,12 +43,13 @@ def enrich_orders(
         F.col("country").alias("customer_country"),
     )
     joined = (
-        orders.select(*ORDER_COLUMNS)
-        .join(_lookup(prod, broadcast), F.col("product_id") == F.col("_p_key"), "left")
-        .join(_lookup(cust, broadcast), F.col("customer_id") == F.col("_c_key"), "left")
+        orders.select(*ORDER_COLUMNS, *keep)
+        .join(prod, F.col("product_id") == F.col("_p_key"), "left")
+        .join(cust, F.col("customer_id") == F.col("_c_key"), "left")
     )
     return joined.select(
         *ORDER_COLUMNS,
+        *keep,
         "product_category",
         "product_sub_category",
         F.col("_c_name").alias("customer_name"),
@@ -61,7 +57,7 @@ def enrich_orders(
     ).fillna(UNKNOWN, subset=ENRICHED_ATTRIBUTES)
 
 
-def enrich_all_versions(orders: DataFrame, products: DataFrame, history: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def enrich_all_versions(orders: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
     """Enrichment against every customer version, current or closed, as older reports did:
     a line repeats once per version of its customer, and so does its profit."""
-    return enrich_orders(orders, products, history.drop("is_current"), broadcast)
+    return enrich_orders(orders, products, history.drop("is_current"))

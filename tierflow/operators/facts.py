@@ -34,13 +34,12 @@ def build_order_fact(
     products: DataFrame,
     customers: DataFrame,
     run_time,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Bronze order lines to the silver fact: enrich, parse dates, round profit, stamp.
 
     One narrow pipeline after the two lookups; the row count equals the input's.
     """
-    enriched = enrich_orders(orders, products, customers, broadcast)
+    enriched = enrich_orders(orders, products, customers)
     typed = enriched.withColumns(
         {
             "order_date": parse_day_first("order_date"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.operators.components import connected
 from tierflow.schemas import INVALID_PHONE
 
 
@@ -27,36 +28,44 @@ def identity_links(customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(ids: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every id with the smallest id of its component (code-point order).
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """(customer_id, group_id): each id with the smallest id that shared values lead to.
 
-    Min-label propagation over the id-token membership graph: each round a token takes the
-    smallest label among its ids, then each id the smallest label among its tokens. Every
-    aggregation is partial, so a token shared by very many ids is no hot spot. A round's
-    labels are checkpointed to the shared checkpoint folder, which keeps lineage short and
-    survives the loss of executors. It stops when no label changes.
+    Ids and their linking values form one graph, whose components are found in a number of rounds
+    that grows with the logarithm of the longest chain.
     """
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    for _ in range(max_rounds):
-        token_min = links.join(labels, "customer_id").groupBy("token").agg(F.min("label").alias("tlabel"))
-        offered = links.join(token_min, "token").groupBy("customer_id").agg(F.min("tlabel").alias("offer"))
-        nxt = (
-            labels.join(offered, "customer_id", "left")
-            .select("customer_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "customer_id").where(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        labels = nxt
-        if done:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    ids = customers.where("customer_id is not null").select("customer_id").distinct()
+    links = identity_links(customers).select(F.concat(F.lit("c:"), "customer_id").alias("a"), F.col("token").alias("b"))
+    found = connected(links).where(F.col("id").startswith("c:")).select(F.substring("id", 3, 1 << 30).alias("customer_id"), "root")
+    # Ids sort before the values, so the smallest member of a component is an id.
+    groups = found.select("customer_id", F.substring("root", 3, 1 << 30).alias("group_id"))
+    return ids.join(groups, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id"))
 
 
 def customer_identity_groups(history: DataFrame) -> DataFrame:
     """For each current customer id: its group (smallest id of the component) and group size."""
-    current = history.where((F.col("is_current") == 1) & F.col("customer_id").isNotNull())
-    ids = current.select("customer_id").distinct()
-    labels = connected_components(ids, identity_links(current))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"), "group_size")
+    groups = identity_groups(history.where("is_current = 1")).checkpoint()
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+
+
+def buyer_master_records(history: DataFrame, fact: DataFrame) -> DataFrame:
+    """One record per group of ids that denote one buyer, with contact data, profit and order count.
+
+    Each contact column has the smallest value among the members' current versions, an invalid phone only if there is no other.
+    """
+    current = history.where("is_current = 1 and customer_id is not null")
+    groups = identity_groups(current).withColumnRenamed("group_id", "buyer_id").checkpoint()
+    phone = F.coalesce(F.min(F.when(F.col("phone") != INVALID_PHONE, F.col("phone"))), F.min("phone"))
+    contacts = current.join(groups, "customer_id").groupBy("buyer_id").agg(
+        F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
+        F.min("customer_name").alias("customer_name"),
+        F.min("email").alias("email"),
+        phone.alias("phone"),
+        F.min("address").alias("address"),
+    )
+    orders = fact.join(groups, "customer_id").groupBy("buyer_id", "order_id").agg(F.sum("profit").alias("profit"))
+    sums = orders.groupBy("buyer_id").agg(
+        F.sum("profit").cast("decimal(30,2)").alias("total_profit"), F.count("order_id").alias("order_count")
+    )
+    return contacts.join(sums, "buyer_id", "left").fillna(0, ["order_count"])

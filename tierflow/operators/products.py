@@ -65,6 +65,19 @@ def scd1_replay(
     of the latest batch that contained it, stamped with that batch's time. One partial
     aggregation, however many batches there are.
     """
-    typed = to_bronze_products(feed, keep=(batch_col, order_col))
-    latest = keep_extreme(typed, [KEY], [batch_col, order_col], last=True)
-    return _silver_columns(latest, F.col(batch_col))
+    return _latest(to_bronze_products(feed, keep=(batch_col, order_col)), batch_col, order_col)
+
+
+def _latest(typed: DataFrame, batch_col: str, order_col: str) -> DataFrame:
+    return _silver_columns(keep_extreme(typed, [KEY], [batch_col, order_col], last=True), F.col(batch_col))
+
+
+def scd1_merge_all(target: DataFrame, typed: DataFrame, batch_col: str, order_col: str) -> DataFrame:
+    """The dimension after several batches of typed records, none older than what it holds of their keys.
+
+    Equal to upserting them one by one in time order, with one aggregation and one anti join.
+    """
+    latest = _latest(typed, batch_col, order_col)
+    keys = typed.select(F.col(KEY).alias("_src_key")).distinct()
+    kept = target.join(keys, F.col(KEY).eqNullSafe(F.col("_src_key")), "left_anti")
+    return kept.select(*SILVER_PRODUCTS.fieldNames()).unionByName(latest)

@@ -1,11 +1,11 @@
-"""Layers, table definitions, staged overwrites and durable progress markers.
+"""Layers, table definitions, staged overwrites and durable progress marks.
 
 Tables are Parquet tables at explicit locations under one root folder, registered in the
 session catalog. Spark cannot overwrite a table that the same query reads, and a Parquet
-overwrite is not atomic, so every overwrite first writes the next state to a staging folder
-and then replaces the table from there: a failed overwrite is repaired by repeating it from
-the staged copy. Steps record completion as marker rows, so a restarted run skips finished
-work and never applies a batch twice.
+overwrite is not atomic. So :meth:`Lakehouse.replace` first writes the next state to the table's one
+staging folder, marks it as complete, and then overwrites the table from there. If that is
+interrupted, :meth:`Lakehouse.repair` repeats it from the staged copy. Each table has one staging folder, so
+a new state always takes the place of the copy before it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tierflow import schemas as S
+from tierflow.functions import decode_partition, encode_partition
 
 
 @dataclass(frozen=True)
@@ -33,26 +34,38 @@ class TableSpec:
         return f"{self.layer}.{self.name}"
 
 
-# Bronze tables carry two lineage columns after the declared ones: the landing file and the
-# record's position in it (or its landing record id), so "last record of the file" survives.
-LINEAGE = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("source_record", T.LongType())])
+# Bronze tables carry lineage columns after the declared ones: the landing file, the record's
+# position in it (or its landing record id), so "last record of the file" survives, and the
+# time of the batch it came with, where batches are loaded from landing tables.
+LINEAGE = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_record", T.LongType()),
+        T.StructField("batch_time", T.TimestampType()),
+    ]
+)
+# All batches that a dimension has taken so far, each in its own partition: batch is batch_time
+# in microseconds.
+BATCH = T.StructType([*LINEAGE.fields[1:], T.StructField("batch", T.LongType())])
 
 
-def _with_lineage(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(LINEAGE.fields))
+def _with(schema: T.StructType, more: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + list(more.fields))
 
 
 TABLES = {
-    "bronze.products": TableSpec("bronze", "products", _with_lineage(S.BRONZE_PRODUCTS)),
-    "bronze.customers": TableSpec("bronze", "customers", _with_lineage(S.BRONZE_CUSTOMERS)),
+    "bronze.products": TableSpec("bronze", "products", _with(S.BRONZE_PRODUCTS, LINEAGE)),
+    "bronze.customers": TableSpec("bronze", "customers", _with(S.BRONZE_CUSTOMERS, LINEAGE)),
     "bronze.orders": TableSpec("bronze", "orders", S.BRONZE_ORDERS),
+    "bronze.product_batches": TableSpec("bronze", "product_batches", _with(S.BRONZE_PRODUCTS, BATCH), ("batch",)),
+    "bronze.customer_batches": TableSpec("bronze", "customer_batches", _with(S.BRONZE_CUSTOMERS, BATCH), ("batch",)),
     "silver.products": TableSpec("silver", "products", S.SILVER_PRODUCTS, ("category",)),
     "silver.customers": TableSpec("silver", "customers", S.SILVER_CUSTOMERS, ("region",)),
     "silver.orders_information": TableSpec("silver", "orders_information", S.SILVER_ORDERS, ("order_date",)),
     "gold.profit_agg": TableSpec("gold", "profit_agg", S.GOLD_PROFIT, ("year",)),
 }
 
-MARKER_SCHEMA = "step string, batch string, done_at timestamp"
+MARK_SCHEMA = "step string, name string, state string, marked_at timestamp"
 
 
 class Lakehouse:
@@ -80,32 +93,36 @@ class Lakehouse:
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
-    def _registered_location(self, table: str) -> str | None:
+    def _registered(self, table: str) -> dict[str, str]:
+        """Location and type of a table that the catalog knows; empty if it doesn't."""
         if not self.spark.catalog.tableExists(table):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"] if rows else None
+            return {}
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name in ('Location', 'Type')").collect()
+        return {r["col_name"]: r["data_type"] for r in rows}
 
     def create_tables(self) -> None:
-        """Create the seven tables if absent, at this root's locations.
+        """Create the tables if absent, at this root's locations, and finish interrupted overwrites.
 
-        A table name already bound to another root is re-bound (its metadata only; the
-        tables are external, so no data is touched). Partitions already on disk are
-        recovered, so a new session sees earlier history instead of an empty table.
+        A name bound to another root is re-bound, which touches no data. A managed table of
+        the same name belongs to someone else and would lose its data, so it is an error.
+        Partitions already on disk are recovered, so a new session sees earlier history instead of an empty table.
         """
         self.create_layers()
         for name, spec in self.specs.items():
             loc = self.location(name)
-            current = self._registered_location(name)
-            if current is not None and current.rstrip("/").removeprefix("file:") != loc.removeprefix("file:"):
+            current = self._registered(name)
+            if current and current["Location"].rstrip("/").removeprefix("file:") != loc.removeprefix("file:"):
+                if current["Type"] != "EXTERNAL":
+                    raise ValueError(f"{name} already exists as a managed table; rename it or use another catalog")
                 self.spark.sql(f"DROP TABLE {name}")
-                current = None
-            if current is None:
+                current = {}
+            if not current:
                 cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
                 part = f" PARTITIONED BY ({', '.join(spec.partitioned_by)})" if spec.partitioned_by else ""
                 self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{loc}'")
                 if spec.partitioned_by:
                     self._recover_partitions(name)
+        self.repair()
 
     def _recover_partitions(self, table: str) -> None:
         try:
@@ -117,44 +134,68 @@ class Lakehouse:
     # ---- reads ----------------------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """The table in its declared column order (partition columns restored to place)."""
-        if not self.spark.catalog.tableExists(table):
+        if table not in self.specs or not self.spark.catalog.tableExists(table):
             raise LookupError(f"table {table} does not exist; run create_tables first")
-        return self.spark.table(table).select(*self.specs[table].schema.fieldNames())
+        columns = self.specs[table].schema.fieldNames()
+        coded = self._coded(table)
+        return self.spark.table(table).select(*[decode_partition(c).alias(c) if c in coded else F.col(c) for c in columns])
 
-    # ---- writes ---------------------------------------------------------------------------
-    def _aligned(self, table: str, df: DataFrame) -> DataFrame:
+    def _coded(self, table: str) -> list[str]:
+        """The text columns that the table is partitioned by."""
         spec = self.specs[table]
-        want, have = spec.schema.fieldNames(), df.columns
+        return [c for c in spec.partitioned_by if isinstance(spec.schema[c].dataType, T.StringType)]
+
+    # ---- writes ---------------------------------------------------------------------------
+    def _check_columns(self, table: str, df: DataFrame) -> None:
+        want, have = self.specs[table].schema.fieldNames(), df.columns
         if sorted(want) != sorted(have):
             raise ValueError(f"columns of {table} are {want}, got {have}")
+
+    def _aligned(self, table: str, df: DataFrame) -> DataFrame:
+        spec = self.specs[table]
+        want = spec.schema.fieldNames()
+        self._check_columns(table, df)
         # insertInto is positional with partition columns last, as the catalog stores them.
         order = [c for c in want if c not in spec.partitioned_by] + list(spec.partitioned_by)
-        return df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in order])
+        typed = {c: F.col(c).cast(spec.schema[c].dataType) for c in order}
+        typed |= {c: encode_partition(typed[c]) for c in self._coded(table)}
+        return df.select(*[value.alias(c) for c, value in typed.items()])
 
-    def stage(self, table: str, df: DataFrame, tag: str) -> DataFrame:
-        """Write the next state of ``table`` to its staging folder and return it read back."""
-        path = f"{self.root}/_staging/{table}/{tag}"
-        if not self.staged_exists(table, tag):
-            df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def replace(self, table: str, df: DataFrame, partitions_only: bool = False) -> None:
+        """Overwrite ``table`` with ``df``, which may read the table itself.
 
-    def staged_exists(self, table: str, tag: str) -> bool:
-        """True once a staged state was written completely (its commit marker exists)."""
-        try:
-            self.spark.read.text(f"{self.root}/_staging/{table}/{tag}/_SUCCESS").schema
-            return True
-        except AnalysisException:
-            return False
-
-    def overwrite(self, table: str, df: DataFrame, tag: str | None = None, partitions_only: bool = False) -> None:
-        """Replace the table's rows with ``df`` (staged first when ``tag`` is given).
-
-        ``partitions_only`` replaces just the partitions present in ``df``.
+        An interruption at any point leaves either the old rows or a complete staged copy, from which :meth:`repair`
+        finishes. ``partitions_only`` replaces just the partitions present in ``df``.
+        """
+        schema = self.specs[table].schema
+        self._check_columns(table, df)
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed.write.mode("overwrite").parquet(self._staging(table))
+        self.mark("publish", {table: "partitions" if partitions_only else "table"})
+        self._publish(table, partitions_only)
+
+    def _staging(self, table: str) -> str:
+        return f"{self.root}/_staging/{table}"
+
+    def _publish(self, table: str, partitions_only: bool) -> None:
+        staged = self.spark.read.schema(self.specs[table].schema).parquet(self._staging(table))
+        self.overwrite(table, staged, partitions_only)
+        self.mark("publish", {table: "done"})
+
+    def repair(self) -> None:
+        """Finish overwrites that were interrupted after their staged copy was complete."""
+        for table, state in self.marks("publish").items():
+            if state != "done":
+                self._publish(table, state == "partitions")
+
+    def overwrite(self, table: str, df: DataFrame, partitions_only: bool = False) -> None:
+        """Overwrite ``table`` with ``df``, which must not read it, without a staged copy.
+
+        If interrupted, it has to be repeated from its input.
         """
-        data = self.stage(table, df, tag) if tag else df
         spec = self.specs[table]
         layout = [c for c in spec.partitioned_by]
-        aligned = self._aligned(table, data)
+        aligned = self._aligned(table, df)
         if layout:
             # Cluster rows by the partition columns so each value gets few files. A rebalance
             # lets adaptive execution split a value holding a large share of the rows over
@@ -163,18 +204,12 @@ class Lakehouse:
         mode = "dynamic" if partitions_only else "static"
         with self._overwrite_mode(mode):
             aligned.write.insertInto(table, overwrite=True)
+        # Rows of a stream belong to a session of their own, whose writes this one doesn't notice.
+        self.spark.catalog.refreshTable(table)
 
     def append(self, table: str, df: DataFrame) -> None:
         self._aligned(table, df).write.insertInto(table, overwrite=False)
-
-    def keep_arrived(self, table: str, rows: DataFrame) -> DataFrame:
-        """Keep landing rows meant for ``table`` and return all that were kept so far.
-
-        A retry may keep the same rows twice.
-        """
-        path = f"{self.root}/_arrived/{table}"
-        rows.write.mode("append").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.spark.catalog.refreshTable(table)
 
     @contextlib.contextmanager
     def _overwrite_mode(self, mode: str):
@@ -186,19 +221,19 @@ class Lakehouse:
         finally:
             self.spark.conf.set(key, old)
 
-    # ---- progress markers -----------------------------------------------------------------
-    def _markers_path(self) -> str:
-        return f"{self.root}/_control/markers"
+    # ---- progress marks -------------------------------------------------------------------
+    def _marks_path(self) -> str:
+        return f"{self.root}/_control/marks"
 
-    def done(self, step: str, batch: str = "") -> bool:
+    def marks(self, step: str) -> dict[str, str]:
+        """The latest state of everything marked under ``step`` (tables, batches or runs)."""
         try:
-            m = self.spark.read.schema(MARKER_SCHEMA).parquet(self._markers_path())
-        except AnalysisException:
-            return False
-        return m.where((F.col("step") == step) & (F.col("batch") == batch)).limit(1).count() > 0
-
-    def mark_done(self, step: str, batch: str = "") -> None:
-        row = self.spark.createDataFrame([(step, batch)], "step string, batch string").withColumn(
-            "done_at", F.current_timestamp()
-        )
-        row.coalesce(1).write.mode("append").parquet(self._markers_path())
+            marks = self.spark.read.schema(MARK_SCHEMA).parquet(self._marks_path())
+        except AnalysisException:  # nothing has been marked yet
+            return {}
+        latest = marks.where(F.col("step") == step).groupBy("name").agg(F.max_by("state", "marked_at").alias("state"))
+        return {r["name"]: r["state"] for r in latest.collect()}
+
+    def mark(self, step: str, states: dict[str, str]) -> None:
+        rows = self.spark.createDataFrame([(step, *s) for s in states.items()], "step string, name string, state string")
+        rows.withColumn("marked_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self._marks_path())

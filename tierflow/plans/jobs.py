@@ -1,42 +1,40 @@
 """Batch jobs of the pipeline: bronze loads, silver dimensions and fact, gold and reports.
 
 Every job takes a :class:`~tierflow.plans.catalog.Lakehouse` and raises on the first error,
-so no later step runs over a stale table. Dimension jobs apply batches in time order, each
-batch loaded through its bronze table, merged, staged and then written over the silver
-table, and record each applied batch so that a restarted run neither skips nor repeats one.
+so no later step runs over a stale table. A job that was stopped can be started again with the
+same arguments and ends with the tables of an uninterrupted run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tierflow.operators import aggregates
-from tierflow.operators.cleanse import cleanse_customers
-from tierflow.operators.customers import dedupe_snapshot, scd2_merge
+from tierflow.operators.common import as_timestamp
+from tierflow.operators.enrich import enrich_orders
 from tierflow.operators.facts import build_order_fact
-from tierflow.operators.landing import customer_snapshot, product_batch, to_bronze_customers, to_bronze_orders, to_bronze_products
-from tierflow.operators.products import dedupe_products, scd1_upsert
+from tierflow.operators.landing import to_bronze_orders
+from tierflow.plans import dimensions as dims
 from tierflow.plans.catalog import Lakehouse
+from tierflow.schemas import ENRICHED_ATTRIBUTES, SILVER_ORDERS
 from tierflow.sources import read_customer_workbooks, read_order_json, read_product_csv
 
-
-def _batch_times(df: DataFrame, col: str, upto=None) -> list:
-    """The distinct batch times of a landing table, ascending (one row per batch)."""
-    times = df.select(col).distinct()
-    if upto is not None:
-        times = times.where(F.col(col) <= F.lit(upto).cast("timestamp"))
-    return [r[0] for r in times.orderBy(col).collect()]
+CONTACT_COLUMNS = ("customer_name", "email", "phone", "address")
+FACT, GOLD = "silver.orders_information", "gold.profit_agg"
 
 
 # ---- bronze ------------------------------------------------------------------------------
 def load_bronze_products(lh: Lakehouse, rows: DataFrame) -> None:
-    """Replace bronze.products with ``rows`` (bronze columns plus lineage)."""
-    lh.overwrite("bronze.products", rows)
+    """Replace bronze.products with the rows of a landing file (bronze columns, source_file and source_record)."""
+    lh.overwrite("bronze.products", rows.withColumn("batch_time", F.lit(None)))
 
 
 def load_bronze_customers(lh: Lakehouse, rows: DataFrame) -> None:
-    lh.overwrite("bronze.customers", rows)
+    lh.overwrite("bronze.customers", rows.withColumn("batch_time", F.lit(None)))
 
 
 def load_bronze_orders(lh: Lakehouse, rows: DataFrame) -> None:
@@ -58,48 +56,52 @@ def bronze_load(lh: Lakehouse, products_csv: str, customers_xlsx: str, orders_js
 
 # ---- silver dimensions ---------------------------------------------------------------------
 def silver_products_refresh(lh: Lakehouse, feed: DataFrame, upto=None) -> DataFrame:
-    """Apply every product batch (landed_at, ascending; up to ``upto``) as a Type 1 upsert."""
-    for t in _batch_times(feed, "landed_at", upto):
-        batch = str(t)
-        if lh.done("silver.products", batch):
-            continue
-        rows = to_bronze_products(
-            product_batch(feed, t).select("*", F.col("landing_file").alias("source_file"), F.col("line_id").alias("source_record")),
-            keep=("source_file", "source_record"),
-        )
-        load_bronze_products(lh, rows)
-        source = dedupe_products(lh.read("bronze.products"), "source_record")
-        lh.overwrite("silver.products", scd1_upsert(lh.read("silver.products"), source, t), tag=f"b{batch}")
-        lh.mark_done("silver.products", batch)
-    return lh.read("silver.products")
+    """Apply the product batches not applied yet (landed_at, up to ``upto``) as Type 1 upserts."""
+    return dims.refresh(lh, dims.PRODUCTS, feed, upto)
 
 
 def silver_customers_refresh(lh: Lakehouse, sheet: DataFrame, upto=None) -> DataFrame:
-    """Cleanse each customer snapshot and merge it, in time order, into the Type 2 history."""
-    for t in _batch_times(sheet.where(F.col("sheet") == "Worksheet"), "snapshot_at", upto):
-        batch = str(t)
-        if lh.done("silver.customers", batch):
-            continue
-        rows = to_bronze_customers(
-            customer_snapshot(sheet, t).select("*", F.col("workbook").alias("source_file"), F.col("row_id").alias("source_record")),
-            keep=("source_file", "source_record"),
-        )
-        load_bronze_customers(lh, rows)
-        bronze = lh.read("bronze.customers").withColumn("snapshot_at", F.lit(t).cast("timestamp"))
-        source = dedupe_snapshot(cleanse_customers(bronze), "snapshot_at", "source_record")
-        lh.overwrite("silver.customers", scd2_merge(lh.read("silver.customers"), source, t), tag=f"b{batch}")
-        lh.mark_done("silver.customers", batch)
-    return lh.read("silver.customers")
+    """Cleanse the customer snapshots not applied yet and merge them into the Type 2 history."""
+    return dims.refresh(lh, dims.CUSTOMERS, sheet, upto)
 
 
 # ---- silver fact, gold and reports --------------------------------------------------------
-def silver_orders_refresh(lh: Lakehouse, run_time, broadcast: bool | None = None) -> DataFrame:
+def silver_orders_refresh(lh: Lakehouse, run_time) -> DataFrame:
     """Rebuild silver.orders_information from bronze.orders and the two silver dimensions."""
-    fact = build_order_fact(
-        lh.read("bronze.orders"), lh.read("silver.products"), lh.read("silver.customers"), run_time, broadcast
-    )
-    lh.overwrite("silver.orders_information", fact)
-    return lh.read("silver.orders_information")
+    fact = build_order_fact(lh.read("bronze.orders"), lh.read("silver.products"), lh.read("silver.customers"), run_time)
+    lh.overwrite(FACT, fact)
+    return lh.read(FACT)
+
+
+def sync_fact_attributes(lh: Lakehouse, run_time=None) -> DataFrame:
+    """Give the lines of the fact the attributes that their products and customers have now.
+
+    Changed lines are stamped with ``run_time`` (or keep their stamp without one); all others stay as they are.
+    Only days with a changed line are written again.
+    """
+    lh.repair()
+    old = {c: f"_old_{c}" for c in ENRICHED_ATTRIBUTES}
+    stamp = "record_creation_timestamp"
+    fact = lh.read(FACT).withColumnsRenamed(old)
+    now = enrich_orders(fact, lh.read("silver.products"), lh.read("silver.customers"), keep=(*old.values(), stamp))
+    changed = F.lit(False)
+    for new, before in old.items():
+        changed = changed | ~F.col(new).eqNullSafe(F.col(before))
+    by_day = lh.specs[FACT].partitioned_by == ("order_date",)
+    if by_day:
+        # At most one value per calendar day.
+        now = now.where(among("order_date", [r[0] for r in now.where(changed).select("order_date").distinct().collect()]))
+    if run_time is not None:
+        now = now.withColumn(stamp, F.when(changed, as_timestamp(run_time)).otherwise(F.col(stamp)))
+    lh.replace(FACT, now.select(*SILVER_ORDERS.fieldNames()), partitions_only=by_day)
+    return lh.read(FACT)
+
+
+def among(column: str, values: Iterable) -> Column:
+    """Whether ``column`` has one of ``values``, where None stands for NULL."""
+    values = list(values)
+    found = F.col(column).isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
 
 
 def silver_refresh(lh: Lakehouse, feed: DataFrame, sheet: DataFrame, lines: DataFrame, run_time) -> DataFrame:
@@ -112,8 +114,24 @@ def silver_refresh(lh: Lakehouse, feed: DataFrame, sheet: DataFrame, lines: Data
 
 def gold_profit_refresh(lh: Lakehouse) -> DataFrame:
     """Replace gold.profit_agg with the profit summary of the silver fact."""
-    lh.overwrite("gold.profit_agg", aggregates.profit_summary(lh.read("silver.orders_information")))
-    return lh.read("gold.profit_agg")
+    lh.overwrite(GOLD, aggregates.profit_summary(lh.read(FACT)))
+    return lh.read(GOLD)
+
+
+def refresh_gold_years(lh: Lakehouse, fact: DataFrame, years: Iterable[int | None]) -> None:
+    """Aggregate the given order years (None for lines without a date) of ``fact`` again.
+
+    The years become date ranges, so only their partitions of the fact are read, and only their
+    partitions of gold are written.
+    """
+    wanted = F.lit(False)
+    for year in sorted(set(years), key=str):
+        if year is None:
+            wanted = wanted | F.col("order_date").isNull()
+        else:
+            first, last = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+            wanted = wanted | F.col("order_date").between(first, last)
+    lh.replace(GOLD, aggregates.profit_summary(fact.where(wanted)), partitions_only=lh.specs[GOLD].partitioned_by == ("year",))
 
 
 def write_reports(lh: Lakehouse) -> dict[str, str]:
@@ -122,11 +140,49 @@ def write_reports(lh: Lakehouse) -> dict[str, str]:
     out = {}
     for name, report in aggregates.REPORTS.items():
         path = f"{lh.root}/reports/{name}"
-        report(gold).coalesce(1).write.mode("overwrite").parquet(path)
+        report(gold).write.mode("overwrite").parquet(path)
         out[name] = path
     return out
 
 
+# ---- corrections in all layers ---------------------------------------------------------------
+def erase_customers(lh: Lakehouse, ids: DataFrame) -> DataFrame:
+    """Erase name, email, phone and address of the customers in ``ids`` (customer_id) from every layer.
+
+    Versions, intervals and all other columns stay, and so do order lines and profits, which then
+    count under ``unknown``. Each table is replaced through its one staging folder, so no older
+    copy with the erased data is left there. Ids that no table holds have no effect. Started again
+    after a stop, it ends with the same tables.
+    """
+    lh.repair()
+    erased = ids.where("customer_id is not null").select(F.col("customer_id").alias("_erased")).distinct().checkpoint()
+    for table in ("bronze.customers", "bronze.customer_batches", "silver.customers"):
+        rows = lh.read(table)
+        found = rows.join(erased, F.col("customer_id") == F.col("_erased"), "left")
+        blank = {c: F.when(F.col("_erased").isNull(), F.col(c)) for c in CONTACT_COLUMNS}
+        lh.replace(table, found.withColumns(blank).select(*rows.columns))
+    _bring_in_line(lh)
+    return lh.read("silver.customers")
+
+
+def withdraw_customer_snapshot(lh: Lakehouse, snapshot_time) -> DataFrame:
+    """Undo one customer snapshot in every layer, as if it had never been loaded."""
+    dims.withdraw(lh, dims.CUSTOMERS, snapshot_time)
+    _bring_in_line(lh)
+    return lh.read("silver.customers")
+
+
+def _bring_in_line(lh: Lakehouse) -> None:
+    """Fact, gold and any written reports after the dimensions changed."""
+    sync_fact_attributes(lh)
+    lh.replace(GOLD, aggregates.profit_summary(lh.read(FACT)))
+    try:
+        lh.spark.read.parquet(f"{lh.root}/reports/{next(iter(aggregates.REPORTS))}")
+    except AnalysisException:  # no reports have been written
+        return
+    write_reports(lh)
+
+
 def full_refresh(
     lh: Lakehouse,
     feed: DataFrame,
@@ -140,9 +196,9 @@ def full_refresh(
 ) -> DataFrame:
     """All layers from landing data to the four reports, restartable.
 
-    Each step records completion under the run's parameters; a restarted run skips finished
-    steps, dimension batches are applied at most once, and every table write is either
-    repeated whole from unchanged inputs or from a staged copy.
+    Each step records completion under the run's parameters, and a restarted run skips finished
+    steps. The dimensions end as of ``product_time`` and ``customer_time``, also if the tables held
+    later batches. Every table write is repeated whole from unchanged inputs or from a staged copy.
     """
     run = f"P={product_time}|C={customer_time}|A={run_time}"
     lh.create_tables()
@@ -154,12 +210,12 @@ def full_refresh(
         ("gold", lambda: gold_profit_refresh(lh)),
         ("reports", lambda: write_reports(lh)),
     ]
+    done = lh.marks("full_refresh")
     for name, step in steps:
-        if lh.done(f"full_refresh:{name}", run):
-            continue
-        step()
-        lh.mark_done(f"full_refresh:{name}", run)
-    return lh.read("gold.profit_agg")
+        if f"{name} {run}" not in done:
+            step()
+            lh.mark("full_refresh", {f"{name} {run}": "done"})
+    return lh.read(GOLD)
 
 
 def open_lakehouse(spark: SparkSession, root: str, layout: dict | None = None) -> Lakehouse:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow import functions as fn
-from tierflow.operators import aggregates, customers, enrich, facts, identity, insights, landing, orderlines
-from tierflow.operators import products, quality, sketches
+from tierflow.operators import aggregates, baskets, customers, enrich, facts, identity, insights, landing, orderlines
+from tierflow.operators import periods, products, quality, sketches
 from tierflow.operators.cleanse import cleanse_customer_fields, cleanse_customers as cleanse_rows, drop_missing_names as drop_names
 from tierflow.operators.forecast import monthly_profit_forecast as forecast_monthly
 from tierflow.operators.model import score_loss_lines
@@ -149,6 +149,22 @@ def late_order_lines(spark, tables_dir) -> DataFrame:
     return orderlines.late_order_lines(lines(spark, tables_dir))
 
 
+def repair_order_lines(spark, tables_dir) -> DataFrame:
+    return orderlines.repair_order_lines(lines(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir) -> DataFrame:
+    return baskets.products_bought_together(lines(spark, tables_dir))
+
+
+def profit_restatements(spark, tables_dir) -> DataFrame:
+    return periods.profit_restatements(lines(spark, tables_dir))
+
+
+def customer_retention_cohorts(spark, tables_dir) -> DataFrame:
+    return periods.customer_retention_cohorts(lines(spark, tables_dir))
+
+
 def ship_delay_by_mode(spark, tables_dir) -> DataFrame:
     return insights.ship_delay_by_mode(lines(spark, tables_dir))
 
@@ -230,7 +246,7 @@ def customer_namesakes(spark, tables_dir) -> DataFrame:
 
 
 def customer_identity_groups(spark, tables_dir) -> DataFrame:
-    return identity.customer_identity_groups(customer_history(spark, tables_dir))
+    return identity.customer_identity_groups(customer_history(spark, tables_dir).checkpoint())
 
 
 # ---- enrichment, fact, gold, reports -----------------------------------------------------------------
@@ -285,6 +301,26 @@ def profit_by_country_year(spark, tables_dir) -> DataFrame:
     return insights.profit_by_country_year(order_fact(spark, tables_dir))
 
 
+def segment_profit_at_order_date(spark, tables_dir) -> DataFrame:
+    """Dates and profits of the lines are those of the fact, which needs no lookup for them."""
+    typed = facts.round_profit(facts.parse_order_dates(lines(spark, tables_dir)))
+    return periods.segment_profit_at_order_date(typed, customer_history(spark, tables_dir))
+
+
+def customer_lifetime_value(spark, tables_dir) -> DataFrame:
+    typed = facts.round_profit(facts.parse_order_dates(lines(spark, tables_dir)))
+    return periods.customer_lifetime_value(typed, customer_history(spark, tables_dir).where("is_current = 1"))
+
+
+def category_margin_by_month(spark, tables_dir) -> DataFrame:
+    return periods.category_margin_by_month(order_fact(spark, tables_dir))
+
+
+def buyer_master_records(spark, tables_dir) -> DataFrame:
+    typed = facts.round_profit(lines(spark, tables_dir))
+    return identity.buyer_master_records(customer_history(spark, tables_dir).checkpoint(), typed)
+
+
 def top_customers_by_year(spark, tables_dir) -> DataFrame:
     return insights.top_customers_by_year(order_fact(spark, tables_dir))
 
@@ -347,3 +383,41 @@ def gold_profit_refresh(spark, tables_dir) -> DataFrame:
     lh = _lakehouse(spark)
     lh.overwrite("silver.orders_information", order_fact(spark, tables_dir))
     return jobs.gold_profit_refresh(lh)
+
+
+def _filled_lakehouse(spark, tables_dir):
+    """All tables as silver_refresh and gold_profit_refresh leave them."""
+    lh = _lakehouse(spark)
+    jobs.silver_refresh(
+        lh, feed(spark, tables_dir), sheet(spark, tables_dir), lines(spark, tables_dir), default_run_time(spark, tables_dir)
+    )
+    jobs.gold_profit_refresh(lh)
+    return lh
+
+
+def erase_customers(spark, tables_dir) -> DataFrame:
+    """Erase the contact data of customers that the latest snapshot no longer lists."""
+    lh = _filled_lakehouse(spark, tables_dir)
+    rows = landing.customer_rows(sheet(spark, tables_dir))
+    listed = landing.customer_snapshot(rows, latest(rows, "snapshot_at")).select("customer_id")
+    gone = lh.read("silver.customers").select("customer_id").distinct().join(listed, "customer_id", "left_anti")
+    return jobs.erase_customers(lh, gone)
+
+
+def withdraw_customer_snapshot(spark, tables_dir) -> DataFrame:
+    """Undo the second-earliest snapshot; a single one stays."""
+    lh = _filled_lakehouse(spark, tables_dir)
+    times = distinct_times(landing.customer_rows(sheet(spark, tables_dir)), "snapshot_at")
+    return jobs.withdraw_customer_snapshot(lh, times[1]) if len(times) > 1 else lh.read("silver.customers")
+
+
+def sync_fact_attributes(spark, tables_dir, first_run="2024-06-01", second_run="2024-06-02") -> DataFrame:
+    """A fact built after the first batch of each dimension, brought in line after the last."""
+    lh, f, s = _lakehouse(spark), feed(spark, tables_dir), sheet(spark, tables_dir)
+    jobs.silver_products_refresh(lh, f, upto=f.agg(F.min("landed_at")).first()[0])
+    jobs.silver_customers_refresh(lh, s, upto=landing.customer_rows(s).agg(F.min("snapshot_at")).first()[0])
+    jobs.load_bronze_orders(lh, landing.to_bronze_orders(lines(spark, tables_dir)))
+    jobs.silver_orders_refresh(lh, first_run)
+    jobs.silver_products_refresh(lh, f)
+    jobs.silver_customers_refresh(lh, s)
+    return jobs.sync_fact_attributes(lh, second_run)

@@ -232,7 +232,93 @@ SELECT customer_name, count(*) AS customer_count, list_sort(list(customer_id)) A
 FROM ({CURRENT_CUSTOMERS}) GROUP BY customer_name HAVING count(*) >= 2
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+     n AS (SELECT product_id, count(*) AS n FROM i GROUP BY ALL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM i) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+# Every customer version: a snapshot's row that differs from the key's row before it.
+VERSIONS = f"""
+  SELECT customer_id, segment, snapshot_at AS valid_from,
+         coalesce(lead(snapshot_at) OVER k, TIMESTAMPTZ '2099-12-31 23:59:59+00') AS valid_to, row_number() OVER k AS version
+  FROM (
+    SELECT *, lag(v) OVER (PARTITION BY customer_id ORDER BY snapshot_at) AS before FROM (
+      SELECT customer_id, segment, snapshot_at, (customer_name, email, phone, address, segment, country, city, state, postal_code, region) AS v
+      FROM ({CLEANSE_CUSTOMERS_SQL}) QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_at ORDER BY row_id DESC) = 1))
+  WHERE before IS DISTINCT FROM v WINDOW k AS (PARTITION BY customer_id ORDER BY snapshot_at)
+"""
+
+SEGMENT_PROFIT_AT_ORDER_DATE_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS order_month, coalesce(segment, 'unknown') AS segment,
+       CAST(sum(p) AS DECIMAL(30,2)) AS total_profit, count(*) AS line_count
+FROM (SELECT customer_id, {day_first('order_date')} AS d, {cents('profit')} AS p FROM order_lines) o
+LEFT JOIN ({VERSIONS}) v ON o.customer_id = v.customer_id AND d::TIMESTAMPTZ < valid_to AND (valid_from <= d::TIMESTAMPTZ OR version = 1)
+GROUP BY ALL
+"""
+
+PROFIT_RESTATEMENTS_SQL = f"""
+WITH l AS (SELECT date_trunc('month', {day_first('order_date')}) AS om, date_trunc('month', timezone('UTC', landed_at)) AS cm,
+                  {cents('profit')} AS p FROM order_lines)
+SELECT CAST(om AS DATE) AS order_month, CAST(c.close AS DATE) AS close_month, count(*) AS line_count,
+       CAST(sum(p) AS DECIMAL(30,2)) AS total_profit,
+       CAST(coalesce(sum(CASE WHEN cm = close THEN p END), 0) AS DECIMAL(30,2)) AS added_profit
+FROM l JOIN (SELECT DISTINCT cm AS close FROM l) c ON l.cm <= c.close GROUP BY om, c.close
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT c.customer_id, CAST(sum(f.profit) AS DECIMAL(30,2)) AS total_profit, count(DISTINCT f.order_id) AS order_count,
+       CAST(date_trunc('month', min(f.order_date)) AS DATE) AS first_order_month,
+       CAST(date_trunc('month', max(f.order_date)) AS DATE) AS last_order_month
+FROM ({CURRENT_CUSTOMERS}) c LEFT JOIN ({FACT}) f ON f.customer_id = c.customer_id GROUP BY c.customer_id
+"""
+
+CATEGORY_MARGIN_BY_MONTH_SQL = f"""
+SELECT *, total_profit::DOUBLE / nullif(total_price, 0) AS margin FROM (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, product_category,
+         CAST(sum(profit) FILTER (price IS NOT NULL) AS DECIMAL(30,2)) AS total_profit,
+         sum(price) FILTER (profit IS NOT NULL) AS total_price
+  FROM ({FACT}) GROUP BY ALL)
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {day_first('order_date')}) AS DATE) AS m
+           FROM order_lines WHERE customer_id IS NOT NULL AND {day_first('order_date')} IS NOT NULL),
+     c AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort FROM a),
+     s AS (SELECT cohort, count(DISTINCT customer_id) AS size FROM c GROUP BY cohort)
+SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, m) AS INTEGER) AS months_since, count(*) AS active_customers,
+       any_value(size) AS cohort_size, count(*) / any_value(size) AS retention
+FROM c JOIN s ON c.cohort = s.cohort GROUP BY c.cohort, m
+"""
+
+
+def _repaired(c: str) -> str:
+    return f"CASE WHEN count(DISTINCT {c}) OVER o = 1 AND order_id IS NOT NULL THEN max({c}) OVER o END"
+
+
+REPAIR_ORDER_LINES_SQL = f"""
+SELECT row_id, order_id, coalesce(od, od2) AS order_date, coalesce(sd, sd2) AS ship_date, coalesce(customer_id, c2) AS customer_id,
+       list_filter([CASE WHEN od IS NULL AND od2 IS NOT NULL THEN 'order_date' END,
+                    CASE WHEN sd IS NULL AND sd2 IS NOT NULL THEN 'ship_date' END,
+                    CASE WHEN customer_id IS NULL AND c2 IS NOT NULL THEN 'customer_id' END], lambda x: x IS NOT NULL) AS repaired_columns
+FROM (SELECT *, {_repaired('od')} AS od2, {_repaired('sd')} AS sd2, {_repaired('customer_id')} AS c2
+      FROM (SELECT *, {day_first('order_date')} AS od, {day_first('ship_date')} AS sd FROM order_lines)
+      WINDOW o AS (PARTITION BY order_id))
+"""
+
 REFERENCE_SQL = {
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "segment_profit_at_order_date": SEGMENT_PROFIT_AT_ORDER_DATE_SQL,
+    "profit_restatements": PROFIT_RESTATEMENTS_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "category_margin_by_month": CATEGORY_MARGIN_BY_MONTH_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+    "repair_order_lines": REPAIR_ORDER_LINES_SQL,
     "clean_email": CLEAN_EMAIL_SQL,
     "clean_address": CLEAN_ADDRESS_SQL,
     "clean_name": CLEAN_NAME_SQL,
