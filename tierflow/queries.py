@@ -10,6 +10,8 @@ under a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tierflow.operators.model import score_loss_lines
 from tierflow.plans import jobs
 from tierflow.session import new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 # ---- inputs -------------------------------------------------------------------------------
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -237,8 +241,11 @@ def customer_change_history(spark, tables_dir) -> DataFrame:
 
 
 def scd2_integrity_check(spark, tables_dir) -> DataFrame:
-    """Integrity defects of the history the older merge builds (a clean history gives none)."""
-    return customers.integrity_report(scd2_merge_compat(spark, tables_dir))
+    """Integrity defects of the history the older merge builds (a clean history gives none), with a warning."""
+    defects = customers.integrity_report(scd2_merge_compat(spark, tables_dir)).checkpoint()
+    if found := defects.count():
+        log.warning("%d customers without a clean history", found)
+    return defects
 
 
 def customer_namesakes(spark, tables_dir) -> DataFrame:
@@ -338,9 +345,10 @@ def approx_profit_quantiles_by_category(spark, tables_dir) -> DataFrame:
 
 
 def loss_line_classifier(spark, tables_dir) -> DataFrame:
-    scored, _auc = score_loss_lines(
+    scored, auc = score_loss_lines(
         orderlines.dedupe_order_lines(lines(spark, tables_dir)), product_dimension(spark, tables_dir)
     )
+    log.warning("area under the ROC curve of the held-out lines: %.4f", auc)
     return scored
 
 
