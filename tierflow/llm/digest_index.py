@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.text import ascii_lower, read_documents
+from tierflow.session import shared_dir
 
 
 class DigestIndex:
     """A table of text digests, bucketed and sorted by digest, one row per distinct text.
 
     ``digest`` is the SHA-256 of the text in UTF-8 after lower-casing A-Z. ``keep_id`` names the
-    document that stands for the text. Because the table is bucketed and sorted on the join key,
-    a batch is compared with it by a merge join that never shuffles or sorts the index.
+    document that stands for the text. Because the table is bucketed on the join key, a batch is
+    compared with it by a merge join that never shuffles the index. Each file is sorted.
     """
 
     def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
@@ -95,9 +96,23 @@ def drop_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     return found.withColumn("n", F.row_number().over(one)).where("n = 1").select("row.*")
 
 
-def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document with the copy that stays for its text, through a new digest index."""
-    index = DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
-    digests = index.digests(read_documents(spark, tables_dir))
-    index.append_new(digests, "all documents")
+def exact_duplicates(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Each document with the copy that stays for its text, through a new digest index.
+
+    The documents enter the index in ``batches`` of descending doc_id, rows without one last. A text
+    that an earlier batch brought is not added again, so the largest doc_id stands for it.
+    """
+    name = uuid.uuid4().hex[:12]
+    index, path = DigestIndex(spark, f"text_digests_{name}"), f"{shared_dir(spark)}/digests-{name}"
+    index.digests(read_documents(spark, tables_dir)).write.parquet(path)
+    digests = spark.read.parquet(path)
+    shares = [i / batches for i in range(1, batches)]
+    cuts = digests.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else []
+    above = None
+    for cut in sorted(set(cuts or []), reverse=True):
+        rows = F.col("doc_id") >= cut
+        index.append_new(digests.where(rows if above is None else rows & (F.col("doc_id") < above)), f"from {cut}")
+        above = cut
+    rest = F.lit(True) if above is None else F.col("doc_id").isNull() | (F.col("doc_id") < above)
+    index.append_new(digests.where(rest), "rest")
     return index.resolve(digests)

@@ -15,6 +15,7 @@ from tierflow.llm.text import read_documents
 UNDETERMINED = "und"
 SEGMENT = 2048
 _NEW_PHRASE = np.uint32(1 << 31)
+_RARE_LETTER = 0xFFFE  # no character itself; stands for every letter beyond U+FFFF
 
 
 def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
@@ -78,7 +79,7 @@ class LanguageModel:
         known = sorted({c for t in samples.values() for c in t.lower() if c.isalpha() and ord(c) < 65536})
         symbol_of = np.zeros(65536, np.uint8 if len(known) < 254 else np.uint16)
         for code in range(65536):
-            if not chr(code).isalpha():
+            if not chr(code).isalpha() and code != _RARE_LETTER:
                 symbol_of[code] = 1
         for i, c in enumerate(known):
             for form in {c, c.upper()}:
@@ -165,8 +166,14 @@ def _per_letter(phrases: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def code_points(text: str) -> np.ndarray:
-    """Code points as integers; those beyond U+FFFF count as U+FFFF."""
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 65535)
+    """Code points as integers; beyond U+FFFF letters count as ``_RARE_LETTER``, others as U+FFFF."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    high = codes > 65535
+    if high.any():
+        distinct, at = np.unique(codes[high], return_inverse=True)
+        codes = codes.copy()
+        codes[high] = np.array([_RARE_LETTER if chr(c).isalpha() else 65535 for c in distinct.tolist()], np.uint32)[at]
+    return codes
 
 
 def fit_languages(

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.llm import crf
-from tierflow.llm.spans import Span, overlaps, scan, training_texts
+from tierflow.llm.spans import Span, overlaps, scan, training_excerpts
 from tierflow.llm.text import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
@@ -249,8 +249,8 @@ def find_personal_data(texts: list[str], tagger: CharacterTagger) -> list[tuple[
 
 
 def fit_character_tagger(docs: DataFrame, rows: int = 1500) -> CharacterTagger:
-    """A tagger learned from at most about ``rows`` texts that hold a digit or ``@``."""
-    return CharacterTagger().fit(training_texts(docs, "[0-9@]", rows))
+    """A tagger learned from excerpts of about ``rows`` texts, around their first digit or ``@``."""
+    return CharacterTagger().fit(training_excerpts(docs, "[0-9@]", rows))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm import crf
-from tierflow.llm.spans import Span, overlaps, scan, training_texts
+from tierflow.llm.spans import Span, overlaps, scan, training_excerpts
 from tierflow.llm.text import read_documents
 
 KINDS = ("assign", "access", "hex")
@@ -24,8 +24,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _WORD = re.compile(r"[\w+/.-]+|[^\w\s]")
 OUTSIDE, BEGIN, INSIDE = range(3)
-NEAR = 4  # words on each side of a possible secret that the field reads
+SHORTEST = 6  # characters of the shortest secret that the field may add
 FEATURES = 1 << 15
+_GAPS = (-3, -2, -1, 1, 2)  # neighbours that a word's tag depends on
+_OWN = 6  # features of the word itself
+
+# What the made-up training examples are put together from.
+_CUES = ("password", "passwd", "pwd", "passphrase", "passcode", "secret", "token", "api key", "access key", "login")
+_LINKS = ("is", "is now", "was", "->", "(", '"', "to", "")
+_LABELS = ("version", "order", "id", "number", "model", "file", "commit", "ticket", "page", "user")
+_LETTERS = "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
 
 
 def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
@@ -48,130 +56,223 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return found, values
 
 
-def _possible(word: str) -> bool:
-    """Only words of 8 or more characters, with a digit and a letter, can be tagged as secret."""
-    return len(word) >= 8 and any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-
-
 def _shape(word: str) -> str:
-    s = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
+    s = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:64])
     return re.sub(r"(.)\1+", r"\1", s)[:8]
 
 
-def _features(words: list[str], i: int, file: list[str]) -> list[int]:
-    """Numbers of the features of word ``i``: shape, make-up, neighbours and the file's traits."""
-    word, size = words[i], len(words[i])
-    distinct = {c: word.count(c) for c in set(word)} if size < 200 else {}
-    bits = -sum(n / size * math.log2(n / size) for n in distinct.values())
-    digits = sum(c.isdigit() for c in word)
-    own = [
-        f"shape={_shape(word)}",
-        f"size={min(size // 4, 12)}",
-        f"bits={int(bits * 2)}",
-        f"digits={10 * digits // size}",
-        f"mixed={0 < digits < size}{word.islower()}{word.isupper()}",
-        f"hex={all(c in '0123456789abcdef' for c in word)}",
+def _look(word: str) -> str:
+    """How a word appears to its neighbours: in lower case, or by its shape if it holds a digit."""
+    return word[:64].lower() if word.isalpha() or not any(map(str.isdigit, word)) else _shape(word)
+
+
+def _make_up(word: str) -> tuple:
+    """Shape, length, distinct characters, share of digits, case, and whether all is hexadecimal."""
+    size = len(word)
+    plain = word.isalpha() and word.islower()
+    digits = 0 if plain else sum(map(str.isdigit, word))
+    case = "lower" if plain else f"{0 < digits < size}{word.islower()}{word.isupper()}"
+    shape = "a" if plain else _shape(word)
+    return shape, min(size // 4, 12), min(len(set(word)), 16), 10 * digits // max(1, size), case, not word.strip("0123456789abcdef")
+
+
+def _features(kind: tuple) -> list[int]:
+    """Numbers of all features that a word of this make-up and look gives rise to.
+
+    First those of its own tag, then one for the tag of the word at each gap from it, then its case
+    in texts without and with each of the two traits.
+    """
+    *make_up, look = kind
+    names = [
+        *(f"{i}={value}" for i, value in enumerate(make_up)),
+        *(f"{gap}:{look}" for gap in _GAPS),
+        *(f"{trait}={on}&{make_up[4]}" for trait in ("settings", "markup") for on in (False, True)),
     ]
-    for gap in (-3, -2, -1, 1, 2):
-        other = words[i + gap] if 0 <= i + gap < len(words) else ""
-        known = not any(c.isdigit() for c in other)
-        own.append(f"{gap}:{other.lower() if known else _shape(other)}")
-    own += [f"{f}&{own[4]}" for f in file]
-    return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in own]
+    return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % FEATURES for n in names]
+
+
+def _traits(text: str) -> tuple[int, int]:
+    """Whether a text looks like a settings file, and whether it holds markup."""
+    return int(text.count("=") * 2 > text.count("\n") + 1), int("</" in text)
+
 
+class _Rows(dict):
+    """The row of each distinct word in a table of values. Words of one make-up and look share a row.
 
-def _file_traits(text: str) -> list[str]:
-    lines = text.count("\n") + 1
-    return [f"settings={text.count('=') * 2 > lines}", f"long={len(text) > 5000}"]
+    Looks that are not among ``looks`` count as one.
+    """
 
+    def __init__(self, row: Callable[[tuple], np.ndarray | list[int]], looks: set[str]):
+        super().__init__()
+        self.row, self.looks, self.kinds = row, looks, {}
+        self.values = np.array([row((*_make_up(""), ""))] * 1024)
+        self.kinds[(*_make_up(""), "")] = 0
 
-def _windows(text: str) -> list[tuple[list[re.Match], list[list[int]]]]:
-    """Stretches of words around possible secrets, with the features of each word."""
-    matches = list(_WORD.finditer(text))
-    words = [m.group() for m in matches]
-    near = sorted({j for i, w in enumerate(words) if _possible(w) for j in range(max(0, i - NEAR), min(len(words), i + NEAR + 1))})
-    out, file = [], _file_traits(text)
-    for k, i in enumerate(near):
-        if k == 0 or near[k - 1] != i - 1:
-            out.append(([], []))
-        out[-1][0].append(matches[i])
-        out[-1][1].append(_features(words, i, file))
-    return out
+    def __missing__(self, word: str) -> int:
+        look = _look(word)
+        kind = (*_make_up(word), look if look in self.looks else None)
+        at = self.kinds.get(kind)
+        if at is None:
+            at = self.kinds[kind] = len(self.kinds)
+            if at == len(self.values):
+                self.values = np.concatenate([self.values, self.values])
+            self.values[at] = self.row(kind)
+        self[word] = at
+        return at
+
+    def of(self, words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Rows of the words, and rows of their neighbours at each gap (an empty word past the ends)."""
+        before, after = -_GAPS[0], _GAPS[-1]
+        at = np.zeros(before + len(words) + after, np.int64)
+        at[before : before + len(words)] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return at[before : before + len(words)], [at[before + g : before + g + len(words)] for g in _GAPS]
+
+
+def _code(rng: np.random.Generator) -> str:
+    """A made-up code: letters and digits, hexadecimal, or letters in changing case alone."""
+    signs = (_LETTERS + "0123456789" * 2, "0123456789abcdef", _LETTERS)[rng.integers(3)]
+    return "".join(rng.choice(list(signs), rng.integers(8, 28)))
+
+
+def made_up_example(text: str, rng: np.random.Generator) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with a made-up remark put in, and where a secret lies in it.
+
+    A third of the remarks give a secret in words that the fixed patterns miss. The others teach
+    what is none: an ordinary word after the same words, or a code that is called something else.
+    """
+    words, kind = text.split(), rng.integers(3)
+    at = int(rng.integers(len(words) + 1))
+    name = str(rng.choice(_LABELS if kind == 2 else _CUES))
+    value = str(rng.choice(words)) if kind == 1 and words else _code(rng)
+    before = " ".join([*words[:at], name, str(rng.choice(_LINKS))]).rstrip() + " "
+    marked = [(len(before), len(before) + len(value))] if kind == 0 or (kind == 1 and not words) else []
+    return " ".join([before + value, *words[at:]]), marked
 
 
 class SecretTagger:
-    """Tags words as the beginning, the inside or the outside of a secret."""
+    """Tags every word of a text as the beginning, the inside or the outside of a secret."""
 
     def __init__(self) -> None:
         self.weights = {"words": np.zeros((FEATURES, 3)), "moves": np.zeros((3, 3))}
         self.trained = False
+        self.looks: set[str] = set()  # of neighbours met more than once in training
+        self.known: _Rows | None = None
 
-    def fit(self, texts: list[str], epochs: int = 25, seed: int = 7) -> SecretTagger:
-        """Learn from the spans that the fixed patterns mark.
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "known": None}
+
+    def fit(self, texts: list[str], epochs: int = 12, seed: int = 7) -> SecretTagger:
+        """Learn from the spans that the fixed patterns mark, and from one made-up example per text.
 
         Neighbour features are dropped at random, so that a secret is also known by its looks.
-        Without any marked span the tagger marks nothing.
+        Without any text the tagger marks nothing.
         """
+        rng = np.random.default_rng(seed)
+        examples = [*((t, []) for t in texts), *(made_up_example(t, rng) for t in texts)]
+        met = Counter(_look(w) for text, _ in examples for w in _WORD.findall(text))
+        self.looks = {look for look, n in met.items() if n > 1}
+        known = _Rows(_features, self.looks)
         rows, tags = [], []
-        for text in texts:
-            _, values = pattern_spans(text)
-            for matches, features in _windows(text):
-                inside = [next((v for v in values if v[0] < m.end() and m.start() < v[1]), None) for m in matches]
-                tag = [OUTSIDE if v is None else INSIDE if i and inside[i - 1] == v else BEGIN for i, v in enumerate(inside)]
-                for at in range(0, len(tag), 24):
-                    rows.append(features[at : at + 24])
-                    tags.append(tag[at : at + 24])
-        if not any(t for tag in tags for t in tag):
+        for text, marked in examples:
+            values = [*marked, *pattern_spans(text)[1]]
+            matches = list(_WORD.finditer(text))
+            if not matches:
+                continue
+            own, beside = known.of([m.group() for m in matches])
+            some = known.values
+            columns = [some[own, :_OWN], *(some[b, _OWN + i, None] for i, b in enumerate(beside))]
+            columns += [some[own, _OWN + len(_GAPS) + 2 * i + on, None] for i, on in enumerate(_traits(text))]
+            inside = [next((v for v in values if v[0] < m.end() and m.start() < v[1]), None) for m in matches]
+            tag = [OUTSIDE if v is None else INSIDE if i and inside[i - 1] == v else BEGIN for i, v in enumerate(inside)]
+            features = np.concatenate(columns, 1)
+            for at in range(0, len(tag), 24):
+                rows.append(features[at : at + 24])
+                tags.append(tag[at : at + 24])
+        if not rows:
             return self
-        steps, width = max(map(len, rows)), len(rows[0][0])
-        x = np.zeros((len(rows), steps, width), np.int64)
+        x = np.zeros((len(rows), 24, rows[0].shape[1]), np.int64)
         y, mask = np.zeros(x.shape[:2], np.int64), np.zeros(x.shape[:2], bool)
         for i, (row, tag) in enumerate(zip(rows, tags, strict=True)):
             x[i, : len(row)], y[i, : len(tag)], mask[i, : len(tag)] = row, tag, True
-        rng, adam = np.random.default_rng(seed), crf.Adam(self.weights, 0.05)
+        adam = crf.Adam(self.weights, 0.05)
         for _ in range(epochs):
             for part in np.array_split(rng.permutation(len(x)), -(-len(x) // 256)):
                 use = np.ones((*x[part].shape, 1))
-                use[:, :, 6:11] = rng.random((len(part), steps, 5, 1)) < 0.7
+                use[:, :, _OWN : _OWN + len(_GAPS)] = rng.random((len(part), 24, len(_GAPS), 1)) < 0.8
                 scores = (self.weights["words"][x[part]] * use).sum(2)
                 _, slope, moves = crf.gradients(scores, self.weights["moves"], y[part], mask[part])
-                words = np.zeros_like(self.weights["words"])
-                np.add.at(words, x[part], slope[:, :, None, :] * use)
+                each = slope[:, :, None, :] * use
+                words = np.stack([np.bincount(x[part].ravel(), each[..., k].ravel(), FEATURES) for k in range(3)], 1)
                 adam.step({"words": words + 1e-5 * self.weights["words"], "moves": moves})
-        self.trained = True
+        self.trained, self.known = True, None
         return self
 
+    def _parts(self, kind: tuple) -> np.ndarray:
+        """What a word adds to the scores: to its own, to its neighbours', and by the text's traits."""
+        each = self.weights["words"][_features(kind)]
+        return np.concatenate([each[:_OWN].sum(0, keepdims=True), each[_OWN:]])
+
+    def scores(self, text: str, words: list[str]) -> np.ndarray:
+        """Scores of the three tags for every word of the text."""
+        if self.known is None or len(self.known) > 500_000:
+            self.known = _Rows(self._parts, self.looks)
+        own, beside = self.known.of(words)
+        parts = self.known.values
+        total = parts[own, 0]
+        for i, b in enumerate(beside):
+            total += parts[b, 1 + i]
+        for i, on in enumerate(_traits(text)):
+            total += parts[own, 1 + len(_GAPS) + 2 * i + on]
+        return total
+
+    def tags(self, scores: np.ndarray) -> np.ndarray:
+        """The best tags of a whole text.
+
+        A word whose score for OUTSIDE leads by more than any neighbours can make up for is outside
+        on the best path. Only the stretches between such words are left to the Viterbi search.
+        """
+        moves = self.weights["moves"]
+        gain = (moves - moves[:, :1]).max(0) + (moves - moves[:1]).max(1)
+        unsure = np.flatnonzero((scores[:, 1:] + gain[1:] >= scores[:, :1]).any(1))
+        tags = np.zeros(len(scores), np.int64)
+        for stretch in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1) if len(unsure) else []:
+            some = scores[stretch]
+            if stretch[0] > 0:
+                some[0] += moves[OUTSIDE]
+            if stretch[-1] < len(scores) - 1:
+                some[-1] += moves[:, OUTSIDE]
+            tags[stretch] = crf.viterbi(some, moves)
+        return tags
+
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """Secrets that the field marks; each holds a possible secret word."""
+        """Secrets of ``SHORTEST`` characters or more that the field marks anywhere in the text."""
+        words = _WORD.findall(text) if self.trained else []
+        if not words:
+            return []
+        tags = self.tags(self.scores(text, words))
+        if not tags.any():
+            return []
         out: list[tuple[int, int]] = []
-        for matches, features in _windows(text) if self.trained else []:
-            tags = crf.viterbi(self.weights["words"][np.array(features)].sum(1), self.weights["moves"])
-            start = None
-            for i, m in enumerate(matches):
-                if tags[i] == OUTSIDE or not _possible(m.group()):
-                    start = None
-                elif tags[i] == BEGIN or start is None:
-                    start = m.start()
-                    out.append((start, m.end()))
-                else:
-                    out[-1] = (start, m.end())
-        return out
-
-
-_DIGIT = re.compile("[0-9]")
+        before = OUTSIDE
+        for tag, m in zip(tags.tolist(), _WORD.finditer(text), strict=True):
+            if tag == BEGIN or (tag == INSIDE and before == OUTSIDE):
+                out.append(m.span())
+            elif tag == INSIDE:
+                out[-1] = (out[-1][0], m.end())
+            before = tag
+        return [(s, e) for s, e in out if e - s >= SHORTEST]
 
 
 def find_secrets(text: str, tagger: SecretTagger) -> tuple[list[Span], list[Span]]:
     """The pattern spans of a text, and these with the tagger's own (kind ``secret``) added."""
     base, _ = pattern_spans(text)
-    more = tagger.spans(text) if _DIGIT.search(text) else []
-    added = [("secret", s, e) for s, e in more if not overlaps(s, e, base)]
+    added = [("secret", s, e) for s, e in tagger.spans(text) if not overlaps(s, e, base)]
     return base, sorted([*base, *added], key=lambda s: (s[1], [*KINDS, "secret"].index(s[0])))
 
 
 def fit_secret_tagger(docs: DataFrame, rows: int = 2000) -> SecretTagger:
-    """A tagger learned from at most about ``rows`` texts that hold a digit."""
-    return SecretTagger().fit(training_texts(docs, "[0-9]", rows))
+    """A tagger learned from excerpts of about ``rows`` texts, around their first digit or sign of a setting."""
+    return SecretTagger().fit(training_excerpts(docs, "[0-9=:]", rows))
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "[SECRET]") -> DataFrame:

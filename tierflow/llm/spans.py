@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +21,19 @@ def overlaps(start: int, end: int, spans: list[Span]) -> bool:
     return any(start < e and s < end for _, s, e in spans)
 
 
-def training_texts(docs: DataFrame, pattern: str, rows: int) -> list[str]:
-    """About ``rows`` distinct texts that match ``pattern``, those with the lowest hashes."""
+def training_excerpts(docs: DataFrame, pattern: str, rows: int, chars: int = 400) -> list[str]:
+    """Excerpts of about ``rows`` distinct texts that match ``pattern``, those with the lowest hashes.
+
+    An excerpt has at most ``chars`` characters and lies around the first match. At least one text
+    is taken if any matches, however often one text repeats.
+    """
     found = docs.where(F.col("text").rlike(pattern)).select("text")
-    share = min(1.0, rows / max(1, found.count()))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return sorted(r["text"] for r in found.where(drawn < share).distinct().collect())
+    # All copies of a text are drawn together, so texts are counted, not rows.
+    texts, least = found.agg(F.approx_count_distinct("text"), F.min(drawn)).first()
+    first = F.greatest(F.lit(1), F.regexp_instr("text", F.lit(pattern)) - chars // 2)
+    some = found.where(drawn <= max(least or 0.0, rows / max(1, texts)))
+    return sorted(r[0] for r in some.select(F.substring(F.col("text"), first, F.lit(chars))).distinct().collect())
 
 
 def scan(
@@ -41,17 +48,18 @@ def scan(
     and spans (the notation of all). A null text counts as empty.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = find(batch["text"].fillna("").tolist())
-            out = {"doc_id": batch["doc_id"]}
+            found = find([t or "" for t in batch.column(1).to_pylist()])
+            out = {"doc_id": batch.column(0)}
             for kind in kinds:
-                out[f"n_{kind}"] = [sum(s[0] == kind for s in base) for base, _ in found]
-            out["base_sha256"] = [hashlib.sha256(notation(base).encode()).hexdigest() for base, _ in found]
-            out["spans"] = [notation(every) for _, every in found]
-            yield pd.DataFrame(out)
+                out[f"n_{kind}"] = pa.array([sum(s[0] == kind for s in base) for base, _ in found], pa.int64())
+            digests = [hashlib.sha256(notation(base).encode()).hexdigest() for base, _ in found]
+            out["base_sha256"] = pa.array(digests, pa.string())
+            out["spans"] = pa.array([notation(every) for _, every in found], pa.string())
+            yield pa.RecordBatch.from_pydict(out)
 
     counts = ", ".join(f"n_{kind} long" for kind in kinds)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(docs["doc_id"], docs["text"])
-    return rows.mapInPandas(run, f"doc_id {id_type}, {counts}, base_sha256 string, spans string")
+    return rows.mapInArrow(run, f"doc_id {id_type}, {counts}, base_sha256 string, spans string")
