@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -56,41 +57,59 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return found, values
 
 
-def _shape(word: str) -> str:
-    s = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:64])
-    return re.sub(r"(.)\1+", r"\1", s)[:8]
+class _Signs(dict):
+    """Translates digits to 9, capitals to A and other letters to a; all other characters stay."""
 
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = sign = "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
+        return sign
 
-def _look(word: str) -> str:
-    """How a word appears to its neighbours: in lower case, or by its shape if it holds a digit."""
-    return word[:64].lower() if word.isalpha() or not any(map(str.isdigit, word)) else _shape(word)
 
+_SIGNS = _Signs()
+_REPEATS = re.compile(r"(.)\1+")
 
-def _make_up(word: str) -> tuple:
-    """Shape, length, distinct characters, share of digits, case, and whether all is hexadecimal."""
-    size = len(word)
-    plain = word.isalpha() and word.islower()
-    digits = 0 if plain else sum(map(str.isdigit, word))
-    case = "lower" if plain else f"{0 < digits < size}{word.islower()}{word.isupper()}"
-    shape = "a" if plain else _shape(word)
-    return shape, min(size // 4, 12), min(len(set(word)), 16), 10 * digits // max(1, size), case, not word.strip("0123456789abcdef")
 
+def _describe(word: str) -> tuple[tuple, str]:
+    """The make-up of a word and its look.
 
-def _features(kind: tuple) -> list[int]:
-    """Numbers of all features that a word of this make-up and look gives rise to.
-
-    First those of its own tag, then one for the tag of the word at each gap from it, then its case
-    in texts without and with each of the two traits.
+    The make-up is its shape, length, distinct characters, share of digits, case, and whether all is
+    hexadecimal. The look is how neighbours see it: in lower case, or by its shape if it holds a digit.
     """
-    *make_up, look = kind
-    names = [
-        *(f"{i}={value}" for i, value in enumerate(make_up)),
-        *(f"{gap}:{look}" for gap in _GAPS),
-        *(f"{trait}={on}&{make_up[4]}" for trait in ("settings", "markup") for on in (False, True)),
-    ]
+    size, distinct = len(word), min(len(set(word)), 16)
+    hexadecimal = not word.strip("0123456789abcdef")
+    if word.isalpha() and word.islower():
+        return ("a", min(size // 4, 12), distinct, 0, "lower", hexadecimal), word[:64].lower()
+    signs = word.translate(_SIGNS)
+    shape, digits = _REPEATS.sub(r"\1", signs[:64])[:8], signs.count("9")
+    case = f"{0 < digits < size}{word.islower()}{word.isupper()}"
+    make_up = (shape, min(size // 4, 12), distinct, 10 * digits // max(1, size), case, hexadecimal)
+    return make_up, shape if digits else word[:64].lower()
+
+
+def _numbers(names: list[str]) -> list[int]:
     return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % FEATURES for n in names]
 
 
+@lru_cache(maxsize=1 << 16)
+def _make_up_features(make_up: tuple) -> tuple[list[int], list[int]]:
+    """Features of the word's own tag, and of its case in texts without and with each of the two traits."""
+    traits = [f"{trait}={on}&{make_up[4]}" for trait in ("settings", "markup") for on in (False, True)]
+    return _numbers([f"{i}={value}" for i, value in enumerate(make_up)]), _numbers(traits)
+
+
+@lru_cache(maxsize=1 << 16)
+def _look_features(look: str | None) -> list[int]:
+    """Features of the tag of the word at each gap from this one."""
+    return _numbers([f"{gap}:{look}" for gap in _GAPS])
+
+
+def _features(kind: tuple[tuple, str | None]) -> list[int]:
+    """Numbers of all features that a word of this make-up and look gives rise to."""
+    own, traits = _make_up_features(kind[0])
+    return [*own, *_look_features(kind[1]), *traits]
+
+
 def _traits(text: str) -> tuple[int, int]:
     """Whether a text looks like a settings file, and whether it holds markup."""
     return int(text.count("=") * 2 > text.count("\n") + 1), int("</" in text)
@@ -105,12 +124,12 @@ class _Rows(dict):
     def __init__(self, row: Callable[[tuple], np.ndarray | list[int]], looks: set[str]):
         super().__init__()
         self.row, self.looks, self.kinds = row, looks, {}
-        self.values = np.array([row((*_make_up(""), ""))] * 1024)
-        self.kinds[(*_make_up(""), "")] = 0
+        self.values = np.array([row(_describe(""))] * 1024)
+        self.kinds[_describe("")] = 0
 
     def __missing__(self, word: str) -> int:
-        look = _look(word)
-        kind = (*_make_up(word), look if look in self.looks else None)
+        make_up, look = _describe(word)
+        kind = (make_up, look if look in self.looks else None)
         at = self.kinds.get(kind)
         if at is None:
             at = self.kinds[kind] = len(self.kinds)
@@ -169,7 +188,10 @@ class SecretTagger:
         """
         rng = np.random.default_rng(seed)
         examples = [*((t, []) for t in texts), *(made_up_example(t, rng) for t in texts)]
-        met = Counter(_look(w) for text, _ in examples for w in _WORD.findall(text))
+        words = Counter(w for text, _ in examples for w in _WORD.findall(text))
+        met: Counter[str] = Counter()
+        for word, n in words.items():
+            met[_describe(word)[1]] += n
         self.looks = {look for look, n in met.items() if n > 1}
         known = _Rows(_features, self.looks)
         rows, tags = [], []
@@ -197,32 +219,36 @@ class SecretTagger:
         adam = crf.Adam(self.weights, 0.05)
         for _ in range(epochs):
             for part in np.array_split(rng.permutation(len(x)), -(-len(x) // 256)):
-                use = np.ones((*x[part].shape, 1))
-                use[:, :, _OWN : _OWN + len(_GAPS)] = rng.random((len(part), 24, len(_GAPS), 1)) < 0.8
-                scores = (self.weights["words"][x[part]] * use).sum(2)
+                use = np.ones(x[part].shape)
+                use[:, :, _OWN : _OWN + len(_GAPS)] = rng.random((len(part), 24, len(_GAPS))) < 0.8
+                scores = np.einsum("ntfk,ntf->ntk", self.weights["words"][x[part]], use)
                 _, slope, moves = crf.gradients(scores, self.weights["moves"], y[part], mask[part])
-                each = slope[:, :, None, :] * use
-                words = np.stack([np.bincount(x[part].ravel(), each[..., k].ravel(), FEATURES) for k in range(3)], 1)
+                at = x[part].ravel()
+                words = np.stack([np.bincount(at, (slope[:, :, k, None] * use).ravel(), FEATURES) for k in range(3)], 1)
                 adam.step({"words": words + 1e-5 * self.weights["words"], "moves": moves})
         self.trained, self.known = True, None
         return self
 
-    def _parts(self, kind: tuple) -> np.ndarray:
+    def _parts(self, kind: tuple[tuple, str | None]) -> np.ndarray:
         """What a word adds to the scores: to its own, to its neighbours', and by the text's traits."""
         each = self.weights["words"][_features(kind)]
         return np.concatenate([each[:_OWN].sum(0, keepdims=True), each[_OWN:]])
 
     def scores(self, text: str, words: list[str]) -> np.ndarray:
         """Scores of the three tags for every word of the text."""
-        if self.known is None or len(self.known) > 500_000:
+        if self.known is None or len(self.known.kinds) > 500_000:
             self.known = _Rows(self._parts, self.looks)
+        elif len(self.known) > 500_000:
+            self.known.clear()  # the words; the rows of their kinds stay
         own, beside = self.known.of(words)
         parts = self.known.values
-        total = parts[own, 0]
+        # One take per part of a flat table: part p of row r lies at r * parts.shape[1] + p.
+        flat, step = parts.reshape(-1, 3), parts.shape[1]
+        total = flat.take(own * step, 0)
         for i, b in enumerate(beside):
-            total += parts[b, 1 + i]
+            total += flat.take(b * step + (1 + i), 0)
         for i, on in enumerate(_traits(text)):
-            total += parts[own, 1 + len(_GAPS) + 2 * i + on]
+            total += flat.take(own * step + (1 + len(_GAPS) + 2 * i + on), 0)
         return total
 
     def tags(self, scores: np.ndarray) -> np.ndarray:
