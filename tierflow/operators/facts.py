@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,14 @@ def build_order_fact(
     products: DataFrame,
     customers: DataFrame,
     run_time,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Bronze order lines to the silver fact: enrich, parse dates, round profit, stamp.
 
     One narrow pipeline after the two lookups; the row count equals the input's.
+    ``keep`` names further columns of ``orders`` to keep.
     """
-    enriched = enrich_orders(orders, products, customers)
+    enriched = enrich_orders(orders, products, customers, keep)
     typed = enriched.withColumns(
         {
             "order_date": parse_day_first("order_date"),
@@ -48,4 +52,4 @@ def build_order_fact(
             "record_creation_timestamp": as_timestamp(run_time),
         }
     )
-    return typed.select(*SILVER_ORDERS.fieldNames())
+    return typed.select(*SILVER_ORDERS.fieldNames(), *keep)

@@ -7,7 +7,7 @@ The landing tables are the flattened records of the three landing files: product
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions import parse_plain_price
@@ -46,6 +46,6 @@ def to_bronze_customers(sheet: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return sheet.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_CUSTOMERS.fields], *keep)
 
 
-def to_bronze_orders(lines: DataFrame) -> DataFrame:
-    """Order records as the eleven bronze columns (landing metadata dropped), repeats kept."""
-    return lines.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_ORDERS.fields])
+def to_bronze_orders(lines: DataFrame, keep: tuple[str | Column, ...] = ()) -> DataFrame:
+    """Order records as the eleven bronze columns (other landing metadata dropped), repeats kept."""
+    return lines.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_ORDERS.fields], *keep)

@@ -11,7 +11,8 @@ a new state always takes the place of the copy before it.
 from __future__ import annotations
 
 import contextlib
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,19 @@ class TableSpec:
     name: str
     schema: T.StructType
     partitioned_by: tuple[str, ...] = ()
+    with_origin: bool = False  # whether the landing file of each row is stored too, as ORIGIN
 
     @property
     def qualified(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def stored(self) -> T.StructType:
+        """All columns on disk."""
+        return _with(self.schema, T.StructType([T.StructField(ORIGIN, T.StringType())])) if self.with_origin else self.schema
+
 
+ORIGIN = "source_file"
 # Bronze tables carry lineage columns after the declared ones: the landing file, the record's
 # position in it (or its landing record id), so "last record of the file" survives, and the
 # time of the batch it came with, where batches are loaded from landing tables.
@@ -56,12 +64,12 @@ def _with(schema: T.StructType, more: T.StructType) -> T.StructType:
 TABLES = {
     "bronze.products": TableSpec("bronze", "products", _with(S.BRONZE_PRODUCTS, LINEAGE)),
     "bronze.customers": TableSpec("bronze", "customers", _with(S.BRONZE_CUSTOMERS, LINEAGE)),
-    "bronze.orders": TableSpec("bronze", "orders", S.BRONZE_ORDERS),
+    "bronze.orders": TableSpec("bronze", "orders", S.BRONZE_ORDERS, (ORIGIN,), True),
     "bronze.product_batches": TableSpec("bronze", "product_batches", _with(S.BRONZE_PRODUCTS, BATCH), ("batch",)),
     "bronze.customer_batches": TableSpec("bronze", "customer_batches", _with(S.BRONZE_CUSTOMERS, BATCH), ("batch",)),
     "silver.products": TableSpec("silver", "products", S.SILVER_PRODUCTS, ("category",)),
     "silver.customers": TableSpec("silver", "customers", S.SILVER_CUSTOMERS, ("region",)),
-    "silver.orders_information": TableSpec("silver", "orders_information", S.SILVER_ORDERS, ("order_date",)),
+    "silver.orders_information": TableSpec("silver", "orders_information", S.SILVER_ORDERS, ("order_date",), True),
     "gold.profit_agg": TableSpec("gold", "profit_agg", S.GOLD_PROFIT, ("year",)),
 }
 
@@ -79,7 +87,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = {
-            name: TableSpec(s.layer, s.name, s.schema, tuple((layout or {}).get(name, s.partitioned_by)))
+            name: replace(s, partitioned_by=tuple((layout or {}).get(name, s.partitioned_by)))
             for name, s in TABLES.items()
         }
 
@@ -117,7 +125,7 @@ class Lakehouse:
                 self.spark.sql(f"DROP TABLE {name}")
                 current = {}
             if not current:
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored.fields)
                 part = f" PARTITIONED BY ({', '.join(spec.partitioned_by)})" if spec.partitioned_by else ""
                 self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{loc}'")
                 if spec.partitioned_by:
@@ -132,54 +140,88 @@ class Lakehouse:
                 raise
 
     # ---- reads ----------------------------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        """The table in its declared column order (partition columns restored to place)."""
+    def read(self, table: str, origin: bool = False) -> DataFrame:
+        """The table in its declared column order, on request with the landing file of each row."""
         if table not in self.specs or not self.spark.catalog.tableExists(table):
             raise LookupError(f"table {table} does not exist; run create_tables first")
-        columns = self.specs[table].schema.fieldNames()
+        spec = self.specs[table]
+        columns = (spec.stored if origin else spec.schema).fieldNames()
         coded = self._coded(table)
         return self.spark.table(table).select(*[decode_partition(c).alias(c) if c in coded else F.col(c) for c in columns])
 
     def _coded(self, table: str) -> list[str]:
         """The text columns that the table is partitioned by."""
         spec = self.specs[table]
-        return [c for c in spec.partitioned_by if isinstance(spec.schema[c].dataType, T.StringType)]
+        return [c for c in spec.partitioned_by if isinstance(spec.stored[c].dataType, T.StringType)]
 
     # ---- writes ---------------------------------------------------------------------------
-    def _check_columns(self, table: str, df: DataFrame) -> None:
-        want, have = self.specs[table].schema.fieldNames(), df.columns
+    def _complete(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with a NULL origin where the table stores one and ``df`` has none. Other columns must match."""
+        spec = self.specs[table]
+        if spec.with_origin and ORIGIN not in df.columns:
+            df = df.withColumn(ORIGIN, F.lit(None).cast("string"))
+        want, have = spec.stored.fieldNames(), df.columns
         if sorted(want) != sorted(have):
             raise ValueError(f"columns of {table} are {want}, got {have}")
+        return df
 
     def _aligned(self, table: str, df: DataFrame) -> DataFrame:
         spec = self.specs[table]
-        want = spec.schema.fieldNames()
-        self._check_columns(table, df)
+        want = spec.stored.fieldNames()
+        df = self._complete(table, df)
         # insertInto is positional with partition columns last, as the catalog stores them.
         order = [c for c in want if c not in spec.partitioned_by] + list(spec.partitioned_by)
-        typed = {c: F.col(c).cast(spec.schema[c].dataType) for c in order}
+        typed = {c: F.col(c).cast(spec.stored[c].dataType) for c in order}
         typed |= {c: encode_partition(typed[c]) for c in self._coded(table)}
         return df.select(*[value.alias(c) for c, value in typed.items()])
 
-    def replace(self, table: str, df: DataFrame, partitions_only: bool = False) -> None:
+    def replace(self, table: str, df: DataFrame, partitions_only: bool = False, covering: Iterable = ()) -> None:
         """Overwrite ``table`` with ``df``, which may read the table itself.
 
         An interruption at any point leaves either the old rows or a complete staged copy, from which :meth:`repair`
-        finishes. ``partitions_only`` replaces just the partitions present in ``df``.
+        finishes. ``partitions_only`` replaces just the partitions present in ``df``. Of the partition values in
+        ``covering``, those that ``df`` has no rows for are emptied afterwards; :meth:`repair` doesn't do that.
         """
-        schema = self.specs[table].schema
-        self._check_columns(table, df)
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = self._complete(table, df)
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.specs[table].stored.fields])
         typed.write.mode("overwrite").parquet(self._staging(table))
         self.mark("publish", {table: "partitions" if partitions_only else "table"})
         self._publish(table, partitions_only)
+        if partitions_only and covering:
+            self.empty(table, set(covering) - self._values(self._staged(table), table))
 
     def _staging(self, table: str) -> str:
         return f"{self.root}/_staging/{table}"
 
+    def _staged(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self.specs[table].stored).parquet(self._staging(table))
+
+    def _values(self, rows: DataFrame, table: str) -> set:
+        """The values that ``rows`` have in the table's one partition column."""
+        return {r[0] for r in rows.select(*self.specs[table].partitioned_by).distinct().collect()}
+
+    def empty(self, table: str, values: Iterable) -> None:
+        """Remove all rows whose partition column has one of ``values``, a partition at a time.
+
+        Spark can't name the partition of NULL in such a statement, so for NULL the other rows are written again.
+        """
+        spec = self.specs[table]
+        (column,) = spec.partitioned_by
+        others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spec.stored.fields if f.name != column)
+        for value in values:
+            if value is None:
+                rows = self.read(table, origin=True)
+                self.replace(table, rows.where(rows[column].isNotNull()))
+                continue
+            if column in self._coded(table):
+                value = self.spark.range(1).select(encode_partition(F.lit(value).cast("string"))).first()[0]
+            text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+            with self._overwrite_mode("static"):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{text}') SELECT {others} WHERE false")
+        self.spark.catalog.refreshTable(table)
+
     def _publish(self, table: str, partitions_only: bool) -> None:
-        staged = self.spark.read.schema(self.specs[table].schema).parquet(self._staging(table))
-        self.overwrite(table, staged, partitions_only)
+        self.overwrite(table, self._staged(table), partitions_only)
         self.mark("publish", {table: "done"})
 
     def repair(self) -> None:
@@ -235,5 +277,7 @@ class Lakehouse:
         return {r["name"]: r["state"] for r in latest.collect()}
 
     def mark(self, step: str, states: dict[str, str]) -> None:
-        rows = self.spark.createDataFrame([(step, *s) for s in states.items()], "step string, name string, state string")
+        # Literals, so that no Python worker has to start for a row or two.
+        pairs = [F.struct(F.lit(n).cast("string").alias("name"), F.lit(s).alias("state")) for n, s in states.items()]
+        rows = self.spark.range(1).select(F.lit(step).alias("step"), F.inline(F.array(*pairs)))
         rows.withColumn("marked_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self._marks_path())

@@ -19,7 +19,7 @@ from tierflow.operators.enrich import enrich_orders
 from tierflow.operators.facts import build_order_fact
 from tierflow.operators.landing import to_bronze_orders
 from tierflow.plans import dimensions as dims
-from tierflow.plans.catalog import Lakehouse
+from tierflow.plans.catalog import ORIGIN, Lakehouse
 from tierflow.schemas import ENRICHED_ATTRIBUTES, SILVER_ORDERS
 from tierflow.sources import read_customer_workbooks, read_order_json, read_product_csv
 
@@ -68,11 +68,72 @@ def silver_customers_refresh(lh: Lakehouse, sheet: DataFrame, upto=None) -> Data
 # ---- silver fact, gold and reports --------------------------------------------------------
 def silver_orders_refresh(lh: Lakehouse, run_time) -> DataFrame:
     """Rebuild silver.orders_information from bronze.orders and the two silver dimensions."""
-    fact = build_order_fact(lh.read("bronze.orders"), lh.read("silver.products"), lh.read("silver.customers"), run_time)
-    lh.overwrite(FACT, fact)
+    lh.overwrite(FACT, _fact_rows(lh, lh.read("bronze.orders", origin=True), run_time))
     return lh.read(FACT)
 
 
+def _with_origin(lines: DataFrame) -> DataFrame:
+    """Landing rows as bronze order lines with the landing file that each came in."""
+    return to_bronze_orders(lines, keep=(F.col("landing_file").alias(ORIGIN),))
+
+
+def _fact_rows(lh: Lakehouse, orders: DataFrame, run_time) -> DataFrame:
+    """Bronze order lines with their origin, as the fact stores them."""
+    return build_order_fact(orders, lh.read("silver.products"), lh.read("silver.customers"), run_time, keep=(ORIGIN,))
+
+
+def take_order_files(lh: Lakehouse, lines: DataFrame, run_time) -> DataFrame:
+    """Add the landing files among ``lines`` that no earlier run took to all layers.
+
+    ``lines`` are landing rows (landing_file). Taken files are recorded, so a run that was stopped
+    neither skips nor repeats a line when it is started again.
+    """
+    taken = [name for name, state in lh.marks("order_files").items() if state == "done"]
+    new = lines.where(~among("landing_file", taken))
+    files = [r[0] for r in new.select("landing_file").distinct().collect()]  # one name per delivery
+    if files:
+        _put_order_files(lh, files, new, run_time)
+    return lh.read(FACT)
+
+
+def replace_order_file(lh: Lakehouse, file: str, lines: DataFrame, run_time) -> DataFrame:
+    """Swap a wrongly delivered landing file for its corrected ``lines`` in all layers.
+
+    Lines of other files stay as they are, also where they equal a line of this one. A corrected file
+    may be empty. Repeating the job changes nothing, and after a stop it ends with the same tables.
+    """
+    _put_order_files(lh, [file], lines, run_time)
+    return lh.read(FACT)
+
+
+def _put_order_files(lh: Lakehouse, files: list[str], lines: DataFrame, run_time) -> None:
+    """Make ``lines`` all that the layers hold of ``files``. Only the days and years they touch are written again."""
+    lh.repair()
+    marks = lh.marks("order_files")
+    stopped = any(marks.get(f) == "started" for f in files)
+    lh.mark("order_files", {f: "started" for f in files})
+
+    orders = _with_origin(lines).where(among(ORIGIN, files))
+    by_file = lh.specs["bronze.orders"].partitioned_by == (ORIGIN,)
+    others = lh.read("bronze.orders", origin=True).where(~among(ORIGIN, files))
+    lh.replace("bronze.orders", orders if by_file else others.unionByName(orders), by_file, covering=files)
+
+    fact, new = lh.read(FACT, origin=True), _fact_rows(lh, orders, run_time)
+    theirs = among(ORIGIN, files)
+    touched = fact.where(theirs).select("order_date").union(new.select("order_date"))
+    days = [r[0] for r in touched.distinct().collect()]  # at most one per calendar day
+    rows = fact.where(~theirs).unionByName(new)
+    by_day = lh.specs[FACT].partitioned_by == ("order_date",)
+    lh.replace(FACT, rows.where(among("order_date", days)) if by_day else rows, by_day, covering=days)
+
+    if stopped:  # the days of the lines that were taken out may no longer be known
+        lh.replace(GOLD, aggregates.profit_summary(lh.read(FACT)))
+    elif days:
+        refresh_gold_years(lh, lh.read(FACT), {d and d.year for d in days})
+    _renew_reports(lh)
+    lh.mark("order_files", {f: "done" for f in files})
+
+
 def sync_fact_attributes(lh: Lakehouse, run_time=None) -> DataFrame:
     """Give the lines of the fact the attributes that their products and customers have now.
 
@@ -82,8 +143,8 @@ def sync_fact_attributes(lh: Lakehouse, run_time=None) -> DataFrame:
     lh.repair()
     old = {c: f"_old_{c}" for c in ENRICHED_ATTRIBUTES}
     stamp = "record_creation_timestamp"
-    fact = lh.read(FACT).withColumnsRenamed(old)
-    now = enrich_orders(fact, lh.read("silver.products"), lh.read("silver.customers"), keep=(*old.values(), stamp))
+    fact = lh.read(FACT, origin=True).withColumnsRenamed(old)
+    now = enrich_orders(fact, lh.read("silver.products"), lh.read("silver.customers"), keep=(*old.values(), stamp, ORIGIN))
     changed = F.lit(False)
     for new, before in old.items():
         changed = changed | ~F.col(new).eqNullSafe(F.col(before))
@@ -93,7 +154,7 @@ def sync_fact_attributes(lh: Lakehouse, run_time=None) -> DataFrame:
         now = now.where(among("order_date", [r[0] for r in now.where(changed).select("order_date").distinct().collect()]))
     if run_time is not None:
         now = now.withColumn(stamp, F.when(changed, as_timestamp(run_time)).otherwise(F.col(stamp)))
-    lh.replace(FACT, now.select(*SILVER_ORDERS.fieldNames()), partitions_only=by_day)
+    lh.replace(FACT, now.select(*SILVER_ORDERS.fieldNames(), ORIGIN), partitions_only=by_day)
     return lh.read(FACT)
 
 
@@ -108,7 +169,7 @@ def silver_refresh(lh: Lakehouse, feed: DataFrame, sheet: DataFrame, lines: Data
     """Products, then customers, then the fact over the dimensions this run wrote."""
     silver_products_refresh(lh, feed)
     silver_customers_refresh(lh, sheet)
-    load_bronze_orders(lh, to_bronze_orders(lines))
+    load_bronze_orders(lh, _with_origin(lines))
     return silver_orders_refresh(lh, run_time)
 
 
@@ -124,14 +185,16 @@ def refresh_gold_years(lh: Lakehouse, fact: DataFrame, years: Iterable[int | Non
     The years become date ranges, so only their partitions of the fact are read, and only their
     partitions of gold are written.
     """
-    wanted = F.lit(False)
-    for year in sorted(set(years), key=str):
+    years = set(years)
+    by_year = lh.specs[GOLD].partitioned_by == ("year",)
+    wanted = F.lit(not by_year)
+    for year in sorted(years, key=str):
         if year is None:
             wanted = wanted | F.col("order_date").isNull()
         else:
             first, last = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
             wanted = wanted | F.col("order_date").between(first, last)
-    lh.replace(GOLD, aggregates.profit_summary(fact.where(wanted)), partitions_only=lh.specs[GOLD].partitioned_by == ("year",))
+    lh.replace(GOLD, aggregates.profit_summary(fact.where(wanted)), by_year, covering=years)
 
 
 def write_reports(lh: Lakehouse) -> dict[str, str]:
@@ -176,6 +239,10 @@ def _bring_in_line(lh: Lakehouse) -> None:
     """Fact, gold and any written reports after the dimensions changed."""
     sync_fact_attributes(lh)
     lh.replace(GOLD, aggregates.profit_summary(lh.read(FACT)))
+    _renew_reports(lh)
+
+
+def _renew_reports(lh: Lakehouse) -> None:
     try:
         lh.spark.read.parquet(f"{lh.root}/reports/{next(iter(aggregates.REPORTS))}")
     except AnalysisException:  # no reports have been written
