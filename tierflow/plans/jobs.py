@@ -194,7 +194,7 @@ def refresh_gold_years(lh: Lakehouse, fact: DataFrame, years: Iterable[int | Non
         else:
             first, last = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
             wanted = wanted | F.col("order_date").between(first, last)
-    lh.replace(GOLD, aggregates.profit_summary(fact.where(wanted)), by_year, covering=years)
+    lh.replace(GOLD, aggregates.profit_summary(fact.where(wanted)), partitions_only=by_year, covering=years)
 
 
 def write_reports(lh: Lakehouse) -> dict[str, str]:
