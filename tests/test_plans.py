@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow import queries as q
-from tierflow.operators import orderlines
+from tierflow.operators import orderlines, quality
 from tierflow.plans import jobs
 
 
@@ -49,3 +49,14 @@ def test_small_dimensions_come_to_the_lines(spark, sf0001, no_automatic_broadcas
     fact = jobs._fact_rows(lh, jobs._with_origin(q.lines(spark, sf0001)), "2024-06-01")
     for rows in (fact, q.order_fact(spark, sf0001)):
         assert "Exchange hashpartitioning" not in plan(rows) and plan(rows).count("BroadcastHashJoin") == 2
+
+
+def test_lines_are_counted_by_code_before_they_meet_the_dimensions(spark):
+    lines = spark.sql(
+        "SELECT * FROM VALUES ('a', 'x', 1), ('a', NULL, 2), ('b', 'y', 3), ('b', 'y', 4) AS t(product_id, customer_id, landed_at)"
+    )
+    products, customers = spark.sql("SELECT 'a' AS product_id"), spark.sql("SELECT 'x' AS customer_id UNION ALL SELECT NULL")
+    found = quality.unmatched_order_keys(lines.repartition(2), products, customers)
+    assert {tuple(r) for r in found.collect()} == {("product", "b", 2, 3), ("customer", None, 1, 2), ("customer", "y", 2, 3)}
+    steps = plan(found)  # the last step comes first
+    assert steps.index("Join") < steps.index("partial_count")

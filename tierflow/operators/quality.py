@@ -52,15 +52,16 @@ def customer_sheet_rejects(sheet: DataFrame) -> DataFrame:
 def unmatched_order_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Product and customer codes of order lines that match no dimension row.
 
-    Lines are first reduced to one row per code (partial aggregation), so the anti join sees
-    distinct codes rather than every line. A NULL code never matches and gives one row.
+    Lines are first reduced to one row per code (partial aggregation), so the join sees distinct
+    codes rather than every line. It is an outer join, because Spark would move an anti join ahead of
+    the aggregation and sort all lines for it. A NULL code never matches and gives one row.
     """
     def side(kind: str, key: str, dim: DataFrame) -> DataFrame:
         per_code = lines.groupBy(F.col(key).alias("code")).agg(
             F.count(F.lit(1)).alias("line_count"), F.min("landed_at").alias("first_landed_at")
         )
         keys = dim.select(F.col(key).alias("_dim_key"))
-        missing = per_code.join(keys, F.col("code") == F.col("_dim_key"), "left_anti")
+        missing = per_code.join(keys, F.col("code") == F.col("_dim_key"), "left").where("_dim_key is null")
         return missing.select(F.lit(kind).alias("kind"), "code", "line_count", "first_landed_at")
 
     return side("product", "product_id", products).unionByName(
