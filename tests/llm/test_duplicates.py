@@ -31,6 +31,15 @@ def test_each_text_keeps_its_last_document(spark):
     assert sum(r["kept"] for r in got) == len(groups)
 
 
+def test_a_batch_writes_no_more_files_than_spark_has_shuffle_partitions(spark):
+    name = f"test_{uuid.uuid4().hex[:8]}"
+    index = DigestIndex(spark, name)
+    docs = frame(spark, [(n, f"text {n}", None, None, None) for n in range(200)])
+    index.append_new(index.digests(docs), "first")
+    assert len(index.rows().inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert DigestIndex(spark, name, buckets=3).buckets == index.buckets  # an index keeps its buckets
+
+
 def test_later_batches_add_only_new_texts(spark):
     index = DigestIndex(spark, f"test_{uuid.uuid4().hex[:8]}", buckets=4)
     docs = frame(spark)

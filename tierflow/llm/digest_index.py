@@ -17,10 +17,17 @@ class DigestIndex:
     ``digest`` is the SHA-256 of the text in UTF-8 after lower-casing A-Z. ``keep_id`` names the
     document that stands for the text. Because the table is bucketed on the join key, a batch is
     compared with it by a merge join that never shuffles the index. Each file is sorted.
+
+    A new table gets ``buckets`` buckets, or else as many as Spark has shuffle partitions, so that a task
+    writes one bucket. An existing table keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
-        self.spark, self.table, self.buckets = spark, table, buckets
+    def __init__(self, spark: SparkSession, table: str, buckets: int | None = None):
+        self.spark, self.table = spark, table
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if spark.catalog.tableExists(table):
+            stored = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+            self.buckets = int(stored["data_type"]) if stored else self.buckets
 
     @staticmethod
     def digests(docs: DataFrame) -> DataFrame:
