@@ -35,6 +35,17 @@ def test_lines_are_sorted_only_after_they_are_dealt_out_by_row_id(spark, sf0001,
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle and "Expand" not in before_shuffle
 
 
+def test_late_lines_move_only_with_what_tells_their_copies_apart(spark, sf0001):
+    steps = plan(orderlines.late_order_lines(q.lines(spark, sf0001)))
+    assert "order_id" in steps and "profit" not in steps and "ship_mode" not in steps
+    # Made up for the test: two copies that arrived together, of which the one with the lesser order_id counts.
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1L, 'b', '1/1/2024', 'x', timestamp'2024-03-05'), (1L, 'a', '1/3/2024', 'x', timestamp'2024-03-05')"
+        " AS t(row_id, order_id, order_date, landing_file, landed_at)"
+    )
+    assert [tuple(r) for r in orderlines.late_order_lines(rows).collect()] == [("x", 1, 0, None)]
+
+
 def test_repeats_are_counted_by_copies_contents_and_files(spark):
     # Made up for the test: line 1 comes three times in two versions and files, line 2 once.
     rows = spark.sql("SELECT * FROM VALUES (1L, 'a', 'x'), (1L, 'a', 'y'), (1L, NULL, 'y'), (2L, 'a', 'x') AS t(row_id, order_id, landing_file)")
