@@ -226,7 +226,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             start, size = 0, 0
             for i, t in enumerate(values):
                 size += len(t)
-                if size > 2_000_000 or i == len(values) - 1:
+                if size > 1_000_000 or i == len(values) - 1:
                     names, score, known = shared.value.predict(values[start : i + 1])
                     parts.append(pd.DataFrame({"lang_pred": names, "score": score, "known": known}))
                     start, size = i + 1, 0

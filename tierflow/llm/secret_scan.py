@@ -26,6 +26,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _WORD = re.compile(r"[\w+/.-]+|[^\w\s]")
 OUTSIDE, BEGIN, INSIDE = range(3)
 SHORTEST = 6  # characters of the shortest secret that the field may add
+KNOWN = 50_000  # words, and kinds of words, that a tagger remembers; most others are met only once
 FEATURES = 1 << 15
 _GAPS = (-3, -2, -1, 1, 2)  # neighbours that a word's tag depends on
 _OWN = 6  # features of the word itself
@@ -236,9 +237,9 @@ class SecretTagger:
 
     def scores(self, text: str, words: list[str]) -> np.ndarray:
         """Scores of the three tags for every word of the text."""
-        if self.known is None or len(self.known.kinds) > 500_000:
+        if self.known is None or len(self.known.kinds) > KNOWN:
             self.known = _Rows(self._parts, self.looks)
-        elif len(self.known) > 500_000:
+        elif len(self.known) > KNOWN:
             self.known.clear()  # the words; the rows of their kinds stay
         own, beside = self.known.of(words)
         parts = self.known.values
