@@ -72,6 +72,17 @@ def test_streaming_search_finds_the_best_path():
     assert sum(score[i] for part in parts for i in part) == pytest.approx(best[-1])
 
 
+@needs_tokenizers
+def test_words_are_searched_once_whatever_surrounds_them():
+    codec = PieceCodec(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    searched, search_word = [], codec.search_word
+    codec.search_word = lambda word: searched.append(word) or search_word(word)
+    text = 'Trees, trees; (trees) "trees"\ntrees. 4711trees² \u4e16x\u754c'
+    whole = [i for part in codec.search("▁" + text.replace(" ", "▁")) for i in part]
+    assert codec.encode(text) == whole and codec.decode(whole) == text
+    assert sorted(w for w in searched if "trees" in w) == ["trees", "▁trees"]
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(7)]
     table = fill_table(shards, 1009)

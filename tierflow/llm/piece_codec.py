@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ class PieceCodec:
     exact for every text.
     """
 
-    def __init__(self, model_path: str, cache_size: int = 300_000):
+    def __init__(self, model_path: str, cache_size: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_path)
@@ -43,24 +45,61 @@ class PieceCodec:
         self.longest = max(map(len, self.pieces))
         # Below any sum of piece scores, so that bytes serve only where no piece does.
         self.byte_score = 2 * min(s for s, _ in self.pieces.values()) - 1
-        # No piece crosses from a word into the next space, so every path meets there.
-        self.words_part = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in self.pieces)
-
-        # Every ending of a piece, so that the search backwards stops early; None: not itself a piece.
-        self.endings: dict[str, tuple[float, int] | None] = {p[i:]: None for p in self.pieces for i in range(len(p))}
-        self.endings |= self.pieces
+        # The finest words that no piece crosses: every path meets between them, so each is searched on its own.
+        letters = re.escape("".join(sorted({*string.ascii_letters, *(c for p in self.pieces for c in p if c.isalpha())})))
+        finest = (f"{_SPACE}*(?:[{letters}]+|[^{letters}{_SPACE}]+)|{_SPACE}+", f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+        words = (re.compile(w).findall for w in finest)
+        self.words = next((w for w in words if all(len(w(p)) == 1 for p in self.pieces)), None)
 
         codec = self
 
         class Cache(dict):
             def __missing__(self, word: str) -> list[int]:
-                ids = [i for part in codec.search(word) for i in part]
-                if len(self) < cache_size and len(word) < 32:
+                if len(word) >= 32:
+                    return [i for part in codec.search(word) for i in part]
+                ids = codec.search_word(word)
+                if len(self) < cache_size:
                     self[word] = ids
                 return ids
 
         self.ids_of = Cache().__getitem__
 
+    @cached_property
+    def endings(self) -> dict[str, tuple[float, int] | None]:
+        """Every ending of a piece, so that the search backwards stops early; None: not itself a piece."""
+        return {p[i:]: None for p in self.pieces for i in range(len(p))} | self.pieces
+
+    @cached_property
+    def tree(self) -> dict:
+        """The pieces by their characters, one after another; a piece's score and id lie under None."""
+        root: dict = {}
+        for piece, found in self.pieces.items():
+            node = root
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[None] = found
+        return root
+
+    def search_word(self, word: str) -> list[int]:
+        """The ids that :meth:`search` finds, for a word short enough to be held whole; takes less time."""
+        score, back = [-math.inf] * (len(word) + 1), [(0, ())] * (len(word) + 1)
+        score[0] = 0.0
+        for start, char in enumerate(word):
+            base, node = score[start], self.tree
+            if char not in self.pieces:
+                codes = tuple(self.byte_ids[b] for b in char.encode("utf-8", "surrogatepass"))
+                total = base + self.byte_score * len(codes)
+                if total > score[start + 1]:
+                    score[start + 1], back[start + 1] = total, (start, codes)
+            for end in range(start, len(word)):
+                node = node.get(word[end])
+                if node is None:
+                    break
+                found = node.get(None)
+                if found and base + found[0] >= score[end + 1]:
+                    score[end + 1], back[end + 1] = base + found[0], (start, found[1:])
+        return self._path(back, len(word))
+
     def search(self, text: Iterator[str] | str) -> Iterator[list[int]]:
         """Ids of a stream of characters, committed as soon as they are certain.
 
@@ -127,8 +166,8 @@ class PieceCodec:
             if k:
                 out += [self.byte_ids[b] for b in _SPACE.encode()]
             written = plain.replace(" ", _SPACE)
-            if self.words_part:
-                for word in _WORDS.findall(written):
+            if self.words:
+                for word in self.words(written):
                     out += self.ids_of(word)
             elif written:
                 out += [i for part in self.search(written) for i in part]
@@ -139,7 +178,10 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
-_WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+@lru_cache(maxsize=1)
+def shared_codec(model_path: str) -> PieceCodec:
+    """One codec for all tasks of a worker process, which so know each other's words."""
+    return PieceCodec(model_path)
 
 
 def encode_pieces(text: Column, model_path: str) -> Column:
@@ -147,7 +189,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model_path)
+        codec = shared_codec(model_path)
         for batch in batches:
             yield pd.Series([None if t is None else codec.encode(t) for t in batch], dtype=object)
 
@@ -159,7 +201,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model_path)
+        codec = shared_codec(model_path)
         for batch in batches:
             yield pd.Series([None if x is None else codec.decode(np.asarray(x, int).tolist()) for x in batch], dtype=object)
 
