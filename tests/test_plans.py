@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow import queries as q
-from tierflow.operators import orderlines, quality
+from tierflow.operators import insights, orderlines, quality
 from tierflow.plans import jobs
 
 
@@ -71,3 +71,17 @@ def test_lines_are_counted_by_code_before_they_meet_the_dimensions(spark):
     assert {tuple(r) for r in found.collect()} == {("product", "b", 2, 3), ("customer", None, 1, 2), ("customer", "y", 2, 3)}
     steps = plan(found)  # the last step comes first
     assert steps.index("Join") < steps.index("partial_count")
+
+
+def test_customers_are_ranked_without_sorting_their_lines(spark):
+    # Made up for the test: one customer comes under two names, of which the larger one counts.
+    fact = spark.sql(
+        "SELECT * FROM VALUES (date'2024-01-02', 'a', 'Ann', 1.5BD), (date'2024-05-02', 'a', 'Bea', 2.0BD), (date'2024-01-02', 'b', 'Cy', 3.0BD)"
+        " AS t(order_date, customer_id, customer_name, profit)"
+    )
+    found = insights.top_customers_by_year(fact.repartition(2))
+    assert sorted((r["rank"], r["customer_id"], r["customer_name"], float(r["total_profit"])) for r in found.collect()) == [
+        (1, "a", "Bea", 3.5), (2, "b", "Cy", 3.0)
+    ]
+    first_steps = plan(insights.top_customers_by_year(fact.repartition(2))).split("Exchange")[-2]
+    assert "HashAggregate" in first_steps and "Sort" not in first_steps

@@ -23,11 +23,14 @@ def top_customers_by_year(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customer ids with the highest total profit per order year.
 
     Ranked by total descending, then customer_id ascending. ``row_number() <= k`` is planned as
-    a group limit, so each task keeps only its own top ``k`` per year before the shuffle.
+    a group limit, so each task keeps only its own top ``k`` per year before the shuffle. Lines are summed
+    by name first: Spark would sort them all to find the largest name of each customer.
     """
     per_pair = (
         fact.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy(F.year("order_date").cast("int").alias("year"), "customer_id")
+        .groupBy(F.year("order_date").cast("int").alias("year"), "customer_id", "customer_name")
+        .agg(F.sum("profit").alias("profit"))
+        .groupBy("year", "customer_id")
         .agg(
             F.sum("profit").cast("decimal(30,2)").alias("total_profit"),
             F.max("customer_name").alias("customer_name"),
