@@ -85,3 +85,13 @@ def test_customers_are_ranked_without_sorting_their_lines(spark):
     ]
     first_steps = plan(insights.top_customers_by_year(fact.repartition(2))).split("Exchange")[-2]
     assert "HashAggregate" in first_steps and "Sort" not in first_steps
+
+
+def test_order_lines_are_loaded_without_a_shuffle(spark, tmp_path):
+    lh = jobs.open_lakehouse(spark, f"{tmp_path}/lake")
+    lines = spark.range(40).repartition(2).select("id", F.when(F.rand(1) < 0.5, "may").otherwise("june").alias("source_file"))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in lh.specs["bronze.orders"].schema if f.name != "row_id"}
+    jobs.load_bronze_orders(lh, lines.withColumnRenamed("id", "row_id").withColumns(empty))
+    read = lh.read("bronze.orders", origin=True)
+    assert read.count() == 40
+    assert len(read.inputFiles()) == 4  # both tasks have lines of both landing files
