@@ -4,11 +4,12 @@ import collections
 import hashlib
 import uuid
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SCHEMA, frame, rows, words
 from tierflow.llm.digest_index import DigestIndex, drop_copies
-from tierflow.llm.repeats import repeated_passages
+from tierflow.llm.repeats import repeated_passages, slices
 
 
 def _lower(text):
@@ -92,3 +93,10 @@ def test_shared_passages_go_whatever_surrounds_them(spark, hot):
 
 def test_no_documents(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_are_handled_a_few_at_a_time():
+    batch = pa.record_batch({"id": range(7), "text": [b"a" * n for n in (5, 5, 5, 30, 0, 4, 7)]})
+    parts = [p.column(0).to_pylist() for p in slices(batch, 1, most=10)]
+    assert parts == [[0, 1], [2], [3], [4, 5], [6]]
+    assert not list(slices(batch.slice(0, 0), 1))
