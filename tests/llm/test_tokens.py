@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import collections
+import contextlib
+import io
 import os
 import zlib
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import SCHEMA, frame, rows
 from tierflow.llm.packing import digest_ids, pack_documents
-from tierflow.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
+from tierflow.llm.piece_codec import PieceCodec, decode_pieces, document_pieces, encode_pieces
 from tierflow.llm.sharding import fill_table, place
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -56,6 +58,20 @@ def test_pieces_decode_to_the_same_text(spark):
     assert all(r["text"] == r["back"] for r in back) and len(back) == len(rows())
 
 
+@needs_tokenizers
+def test_documents_are_encoded_and_restored_by_one_worker(spark, tmp_path):
+    frame(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_pieces(spark, str(tmp_path))
+    codec = PieceCodec(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    texts = {doc: text for doc, text, *_ in rows() if doc is not None}
+    for r in found.where("doc_id IS NOT NULL").collect():
+        text = texts[r["doc_id"]]
+        assert r["restored"] and r["ids"] == (None if text is None else codec.encode(text))
+    with contextlib.redirect_stdout(out := io.StringIO()):
+        found.explain()
+    assert out.getvalue().count("ArrowEvalPython") == 1
+
+
 @needs_tokenizers
 def test_streaming_search_finds_the_best_path():
     codec = PieceCodec(os.path.join(FOLDER, "piece_bpe_32k.model"))

@@ -11,6 +11,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,10 +209,34 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return decode(ids)
 
 
+def encode_and_restore(text: Column, model_path: str) -> Column:
+    """The piece ids of a text column, and whether decoding them gives the text again.
+
+    Both happen in one worker process, so each task holds one codec.
+    """
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = shared_codec(model_path)
+        for batch in batches:
+            ids, restored = [np.zeros(0, np.int32)], []
+            for value in batch:
+                text = value.as_py()
+                found = codec.encode(text or "")
+                restored.append(codec.decode(found) == text if text else True)
+                ids.append(np.array(found, np.int32))
+            # One flat array: as Python lists, the ids of a batch would take ten times the memory.
+            ends = pa.array(np.cumsum([len(x) for x in ids]), pa.int32())
+            kind = pa.list_(pa.field("element", pa.int32()))
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)), type=kind, mask=batch.is_null())
+            yield pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    return encode(text)
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 32k-piece ids of every document, and whether decoding them gives its text again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    encoded = docs.withColumn("ids", encode_pieces(F.col("text"), path))
-    restored = decode_pieces(F.col("ids"), path).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", restored.alias("restored"))
+    encoded = docs.select("doc_id", encode_and_restore(F.col("text"), path).alias("found")).select("doc_id", "found.*")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
